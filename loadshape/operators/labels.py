@@ -14,7 +14,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BY_SENSOR = Window.partitionBy("sensor").orderBy("day")
+
+
+def _by_sensor() -> Window:
+    return Window.partitionBy("sensor").orderBy("day")
 
 
 def next_day_labels(valid: DataFrame) -> DataFrame:
@@ -25,8 +28,8 @@ def next_day_labels(valid: DataFrame) -> DataFrame:
     The next day is the nearest later valid day whatever the gap.
     """
     return (
-        valid.withColumn("next_day", F.lead("day").over(BY_SENSOR))
-        .withColumn("label", F.lead("day_mean").over(BY_SENSOR))
+        valid.withColumn("next_day", F.lead("day").over(_by_sensor()))
+        .withColumn("label", F.lead("day_mean").over(_by_sensor()))
         .withColumn("today_mean", F.col("day_mean"))
         .where(F.col("next_day").isNotNull())
     )
