@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadshape.operators import clustering, deliveries
 from loadshape.plans.sql_common import VALID_DAYS_CTE
+from loadshape.session import scratch_path
 from loadshape.sources import csv_io
 from loadshape.sources.tables import read_centroids, read_profiles
 
@@ -106,7 +107,7 @@ JOIN (SELECT DISTINCT set_id, cluster, centroid FROM centroid_sets) c ON c.set_i
 """
 
 
-def cluster_timeline(spark: SparkSession, root: str, set_id: int = 101, sensor: str = "DG00000000") -> DataFrame:
+def cluster_timeline_rows(spark: SparkSession, root: str, set_id: int = 101, sensor: str = "DG00000000") -> DataFrame:
     """One sensor's valid days in date order with cluster, day mean and cluster level."""
     centres = clustering.load_centres(read_centroids(spark, root))
     one = {set_id: centres[set_id]}
@@ -115,6 +116,16 @@ def cluster_timeline(spark: SparkSession, root: str, set_id: int = 101, sensor:
     return assigned.select("day", "cluster", "day_mean", _levels_column(one, set_id).alias("level")).orderBy("day")
 
 
+def cluster_timeline(
+    spark: SparkSession, root: str, out: str | None = None, set_id: int = 101, sensor: str = "DG00000000"
+) -> DataFrame:
+    """Write one sensor's timeline rows ordered by day (headed CSV) and return them as written."""
+    out = out or scratch_path(spark, "cluster_timeline")
+    rows = cluster_timeline_rows(spark, root, set_id, sensor)
+    csv_io.write_report_csv(rows, out, order_by=("day",), single_file=True)
+    return csv_io.read_headed_csv(spark, out, schema=rows.schema)
+
+
 CLUSTER_TIMELINE_SQL = f"""
 WITH {ASSIGNMENTS_CTE.strip()}
 SELECT a.day, a.cluster, v.day_mean, list_sum(c.centroid) / 143.0 AS level
@@ -228,11 +239,12 @@ WHERE a.set_id = 101
 """
 
 
-def export_cluster_report_csv(spark: SparkSession, root: str, out: str, set_id: int = 101) -> DataFrame:
+def export_cluster_report_csv(spark: SparkSession, root: str, out: str | None = None, set_id: int = 101) -> DataFrame:
     """Write the cluster report as one CSV file with a header, ordered by sensor then day.
 
     Returns the report read back from the written file.
     """
+    out = out or scratch_path(spark, "cluster_report_csv")
     report = export_cluster_report(spark, root, set_id)
     csv_io.write_report_csv(report, out, order_by=("sensor", "day"), single_file=True)
     return csv_io.read_headed_csv(spark, out, schema=report.schema)
@@ -286,7 +298,7 @@ def profile_clustering(spark: SparkSession, root: str, k: int = 5, max_iter: int
     return report, centres
 
 
-def profile_clustering_job(spark: SparkSession, root: str, out: str, k: int = 5, max_iter: int = 20, seed: int = 2020) -> DataFrame:
+def profile_clustering_job(spark: SparkSession, root: str, out: str | None = None, k: int = 5, max_iter: int = 20, seed: int = 2020) -> DataFrame:
     """The clustering job: fit, assign, and write reports, cost and levels under ``out``.
 
     Writes ``report`` (the full table, Parquet), ``clusters`` (sensor, day, cluster)
@@ -295,6 +307,7 @@ def profile_clustering_job(spark: SparkSession, root: str, out: str, k: int = 5,
     headerless line per cluster). Every output is overwritten whole, so a rerun
     leaves one copy. Returns the report as written.
     """
+    out = out or scratch_path(spark, "profile_clustering")
     report, centres = profile_clustering(spark, root, k, max_iter, seed)
     report_path = os.path.join(out, "report")
     report.write.mode("overwrite").parquet(report_path)

@@ -7,12 +7,17 @@ over the same tables; the tests compare the two.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape.functions import slot_mean
 from loadshape.operators import deliveries, labels, shapes
 from loadshape.plans.sql_common import LABELS_CTE, VALID_DAYS_CTE
+from loadshape.session import scratch_path
+from loadshape.sources import csv_io
+from loadshape.sources.keyed_table import KeyedTable
 from loadshape.sources.tables import read_profiles
 
 
@@ -46,6 +51,21 @@ FROM (
 """
 
 
+def current_profiles_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Upsert the current row of every sensor-day into the profile table keyed by (sensor, day).
+
+    Among stored versions the row received last wins (then the newest version),
+    so an older delivery never replaces a newer one. Returns the table's current view.
+    """
+    store = store or scratch_path(spark, "current_profiles")
+    table = KeyedTable(spark, store, ("sensor", "day"))
+    last = table.last_version()
+    table.upsert(current_profiles(spark, root), 0 if last is None else last + 1)
+    return table.current(order=("received_at", "version")).select(
+        "sensor", "day", "readings", "received_at", "deliveries", "valid"
+    )
+
+
 def profile_counts_by_sensor(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor: deliveries, distinct days, valid days, first and last day."""
     return deliveries.profile_counts(read_profiles(spark, root))
@@ -165,6 +185,12 @@ def sensor_exact_filter(spark: SparkSession, root: str, sensor: str = "GW0000000
     return deliveries.select_sensor(_valid(spark, root), sensor).select("sensor", "day", "readings")
 
 
+SENSOR_EXACT_FILTER_SQL = f"""
+WITH {VALID_DAYS_CTE.strip()}
+SELECT sensor, day, readings FROM valid_days WHERE sensor = 'GW00000000'
+"""
+
+
 def sensor_day_index(spark: SparkSession, root: str) -> DataFrame:
     """Each valid day's position among its sensor's valid days, from 0 in date order."""
     return deliveries.with_row_index(_valid(spark, root).select("sensor", "day"))
@@ -205,6 +231,15 @@ def hourly_profile_rollup(spark: SparkSession, root: str) -> DataFrame:
     return shapes.hourly_rollup(_valid(spark, root))
 
 
+HOURLY_PROFILE_ROLLUP_SQL = f"""
+WITH {VALID_DAYS_CTE.strip()}
+SELECT sensor, day,
+       list_transform(range(0, 24), lambda h: list_sum(readings[h * 6 + 1 : h * 6 + 6])) AS hourly,
+       list_sum(readings) AS day_total
+FROM valid_days
+"""
+
+
 def monthly_consumption(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's valid days, total and mean day total per calendar month."""
     return shapes.monthly_totals(_valid(spark, root))
@@ -336,6 +371,27 @@ def stratified_split(spark: SparkSession, root: str, p: float = 0.7, seed: int =
     return labels.stratified_split(strata, p, seed).select("sensor", "day", "stratum", "split")
 
 
+def stratified_split_job(spark: SparkSession, root: str, out: str | None = None, p: float = 0.7, seed: int = 2020) -> DataFrame:
+    """Write the training and test sets (headed CSV, leading row number) and return the split.
+
+    ``train`` and ``test`` hold sensor, day, stratum, the 144 readings and the
+    label, numbered from 1 in (sensor, day) order.
+    """
+    out = out or scratch_path(spark, "stratified_split")
+    strata = labels.quartile_strata(_labelled(spark, root))
+    split = labels.stratified_split(strata, p, seed)
+    cols = ("sensor", "day", "stratum", "readings", "label")
+    for name in ("train", "test"):
+        part = split.where(F.col("split") == name).select(*cols)
+        csv_io.write_indexed_csv(part, os.path.join(out, name), order_by=("sensor", "day"))
+    back = [
+        csv_io.read_headed_csv(spark, os.path.join(out, name), schema="row_id bigint, sensor string, day date, stratum int")
+        .select("sensor", "day", "stratum", F.lit(name).alias("split"))
+        for name in ("train", "test")
+    ]
+    return back[0].unionByName(back[1])
+
+
 def repeated_cv_folds(spark: SparkSession, root: str, k: int = 10, repeats: int = 5, seed: int = 2020) -> DataFrame:
     """Ten stratified folds of the training rows, five times over."""
     strata = labels.quartile_strata(_labelled(spark, root))
