@@ -159,7 +159,10 @@ def _nearest_within_sensor(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("day").reset_index(drop=True)
     n = len(pdf)
     if n < 2:
-        return pd.DataFrame({"sensor": [], "day": [], "nearest_day": [], "distance": []})
+        empty = pdf.iloc[0:0]
+        return pd.DataFrame(
+            {"sensor": empty["sensor"], "day": empty["day"], "nearest_day": empty["day"], "distance": np.array([], dtype=np.float64)}
+        )
     x = np.vstack(pdf["readings"].to_numpy()).astype(np.float64)
     best_idx = np.empty(n, dtype=np.int64)
     best_d = np.empty(n, dtype=np.float64)
