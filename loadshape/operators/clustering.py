@@ -2,25 +2,29 @@
 
 A day's clustering vector is slots 1..142 (the first and last slot are left
 out). Centroid sets are model parameters: a handful of 142-value vectors. They
-are checked for size, brought to the driver once and compiled into the
-assignment expression, so assigning every day is a single narrow projection
-(no join, no shuffle) that runs wherever the day's row already is.
+are checked for size, brought to the driver once and broadcast, so assigning
+every day is a single narrow step (no join, no shuffle) that runs wherever the
+day's row already is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark import StorageLevel
 
 from loadshape.functions import array_total, slice_slots
 
-# Largest number of centroid values (clusters x dimensions over all sets) compiled
-# into one assignment expression. Centroid sets are model parameters; anything
+# Largest number of centroid values (clusters x dimensions over all sets) that is
+# broadcast for assignment. Centroid sets are model parameters; anything
 # larger than this is not a set of load shapes and is refused.
 MAX_CENTROID_VALUES = 1_000_000
 
@@ -47,22 +51,24 @@ def load_centres(centroid_sets: DataFrame, max_values: int = MAX_CENTROID_VALUES
     return {k: sorted(v) for k, v in sorted(out.items())}
 
 
-def _distances(vec: Column, centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """Squared Euclidean distance of ``vec`` to every centre, as an array in centre order."""
-    matrix = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for _, c in centres])
-    return F.transform(
-        matrix,
-        lambda c: F.aggregate(F.zip_with(vec, c, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, d: a + d),
-    )
-
+def nearest_centres(x: np.ndarray, centres: np.ndarray, rel_tol: float = 1e-9, block: int = 1024):
+    """Nearest centre of every row of ``x``: (index, squared distance).
 
-def _pick(dists: Column, labels: Sequence[int], rel_tol: float = 1e-9) -> tuple[Column, Column]:
-    """Nearest centre: smallest distance, values within ``rel_tol`` tie to the lower number."""
-    smallest = F.array_min(dists)
-    bound = smallest + F.abs(smallest) * F.lit(rel_tol)
-    pos = F.array_position(F.transform(dists, lambda d: d <= bound), True)
-    label = F.element_at(F.array(*[F.lit(int(x)) for x in labels]), pos.cast("int"))
-    return label.cast("int"), F.element_at(dists, pos.cast("int"))
+    Distances are sums of exact squared differences (no norm expansion, which
+    would cancel digits). Distances within ``rel_tol`` of the smallest count as
+    tied and go to the lowest index. Rows are taken in blocks to bound memory.
+    """
+    n = x.shape[0]
+    idx = np.empty(n, dtype=np.int64)
+    dist = np.empty(n, dtype=np.float64)
+    for lo in range(0, n, block):
+        diff = x[lo : lo + block, None, :] - centres[None, :, :]
+        d2 = np.einsum("ijk,ijk->ij", diff, diff)
+        smallest = d2.min(axis=1)
+        pick = np.argmax(d2 <= (smallest + np.abs(smallest) * rel_tol)[:, None], axis=1)
+        idx[lo : lo + block] = pick
+        dist[lo : lo + block] = d2[np.arange(d2.shape[0]), pick]
+    return idx, dist
 
 
 def assign(
@@ -74,19 +80,43 @@ def assign(
 ) -> DataFrame:
     """One row per (set_id, day): set_id, ``keep`` columns, cluster, sq_dist.
 
-    Distances are computed once per (day, centre) into an array column; the
-    nearest pick and the fan-out over sets read that array.
+    The centre sets (bounded, see ``load_centres``) are broadcast once; each Arrow
+    batch of days is compared with every centre in vectorised NumPy where the
+    rows already are, so assignment is a narrow step with no join and no
+    shuffle. (The same distances in SQL array functions run interpreted per
+    element and are several times slower.)
     """
-    vec = cluster_vector("readings", skip_first, skip_last)
-    dist_cols = [_distances(vec, cs).alias(f"_d{sid}") for sid, cs in centres.items()]
-    with_d = days.select(*keep, *dist_cols)
-    per_set = []
-    for sid, cs in centres.items():
-        label, dist = _pick(F.col(f"_d{sid}"), [c for c, _ in cs])
-        per_set.append(
-            F.struct(F.lit(sid).cast("bigint").alias("set_id"), label.alias("cluster"), dist.alias("sq_dist"))
-        )
-    return with_d.select(*keep, F.inline(F.array(*per_set))).select("set_id", *keep, "cluster", "sq_dist")
+    vec_col = "_vec"
+    staged = days.select(*keep, cluster_vector("readings", skip_first, skip_last).alias(vec_col))
+    keep_fields = [f for f in staged.schema.fields if f.name != vec_col]
+    out_schema = T.StructType(
+        [T.StructField("set_id", T.LongType(), False)]
+        + keep_fields
+        + [T.StructField("cluster", T.IntegerType(), False), T.StructField("sq_dist", T.DoubleType(), False)]
+    )
+    packed = {
+        int(sid): (np.array([c for c, _ in cs], dtype=np.int32), np.array([v for _, v in cs], dtype=np.float64))
+        for sid, cs in centres.items()
+    }
+    shipped = days.sparkSession.sparkContext.broadcast(packed)
+    names = [f.name for f in keep_fields]
+
+    def run(batches):
+        sets = shipped.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf[vec_col].to_numpy()).astype(np.float64)
+            for sid, (labels, matrix) in sorted(sets.items()):
+                pick, dist = nearest_centres(x, matrix)
+                out = {"set_id": np.full(len(pdf), sid, dtype=np.int64)}
+                for c in names:
+                    out[c] = pdf[c].to_numpy()
+                out["cluster"] = labels[pick]
+                out["sq_dist"] = dist
+                yield pd.DataFrame(out)
+
+    return staged.mapInPandas(run, out_schema)
 
 
 def centre_levels(centroid_sets: DataFrame) -> DataFrame:
