@@ -11,7 +11,7 @@ from loadshape.functions import number_text, slot_mean
 from loadshape.operators import labels
 from loadshape.sources import profile_lines
 from loadshape.sources.keyed_table import KeyedTable
-from loadshape.session import scratch_path
+from loadshape.session import job_folder
 from loadshape.sources.tables import read_profile_lines
 
 # Cleaned, classified upload lines in DuckDB SQL (reason is null for a valid line).
@@ -82,13 +82,12 @@ def ingest_profile_lines_job(
     largest (file_name, line_no) wins, so ingesting the same files again leaves
     the current profiles unchanged. Returns the current store.
     """
-    store = store or scratch_path(spark, "profile_store")
-    quarantine = quarantine or scratch_path(spark, "upload_quarantine")
+    store = store or job_folder(spark, "profile_store", root)
+    quarantine = quarantine or job_folder(spark, "upload_quarantine", root)
     parsed = _parsed(spark, root)
     accepted = profile_lines.accepted_profiles(parsed)
     table = KeyedTable(spark, store, ("sensor", "day"))
-    last = table.last_version()
-    table.upsert(accepted, 0 if last is None else last + 1)
+    table.upsert_changes(accepted, order=("file_name", "line_no"))
     profile_lines.quarantined(parsed).write.mode("overwrite").parquet(quarantine)
     return table.current(order=("file_name", "line_no")).select("sensor", "day", "readings", "file_name", "line_no")
 
@@ -134,7 +133,7 @@ def next_day_dataset_job(spark: SparkSession, root: str, out: str | None = None)
     whole so a rerun leaves exactly one copy. Returns the supervised rows read
     back from the written text with an explicit schema.
     """
-    out = out or scratch_path(spark, "next_day_dataset")
+    out = out or job_folder(spark, "next_day_dataset", root)
     parsed = _parsed(spark, root)
     profile_lines.quarantined(parsed).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     rows = supervised_rows(spark, root)
@@ -169,7 +168,7 @@ def export_supervised_csv_job(spark: SparkSession, root: str, out: str | None =
     Returns sensor, day and line, taken from the written text (schema given, no
     inference), so every returned row is one that reached the files.
     """
-    out = out or scratch_path(spark, "supervised_export")
+    out = out or job_folder(spark, "supervised_export", root)
     export_supervised_csv(spark, root).select("line").write.mode("overwrite").text(out)
     lines = spark.read.schema("value string").text(out)
     parts = F.split(F.col("value"), ", ")
@@ -182,6 +181,6 @@ def export_supervised_csv_job(spark: SparkSession, root: str, out: str | None =
 
 def bad_line_quarantine_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every rejected line with its text and reason to the quarantine table; return its ids and reasons."""
-    out = out or scratch_path(spark, "upload_quarantine")
+    out = out or job_folder(spark, "upload_quarantine", root)
     profile_lines.quarantined(_parsed(spark, root)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("line_id", "file_name", "line_no", "reason")

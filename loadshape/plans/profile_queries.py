@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadshape.functions import slot_mean
 from loadshape.operators import deliveries, labels, shapes
 from loadshape.plans.sql_common import LABELS_CTE, VALID_DAYS_CTE
-from loadshape.session import scratch_path
+from loadshape.session import job_folder
 from loadshape.sources import csv_io
 from loadshape.sources.keyed_table import KeyedTable
 from loadshape.sources.tables import read_profiles
@@ -57,10 +57,9 @@ def current_profiles_job(spark: SparkSession, root: str, store: str | None = Non
     Among stored versions the row received last wins (then the newest version),
     so an older delivery never replaces a newer one. Returns the table's current view.
     """
-    store = store or scratch_path(spark, "current_profiles")
+    store = store or job_folder(spark, "current_profiles", root)
     table = KeyedTable(spark, store, ("sensor", "day"))
-    last = table.last_version()
-    table.upsert(current_profiles(spark, root), 0 if last is None else last + 1)
+    table.upsert_changes(current_profiles(spark, root), order=("received_at", "version"))
     return table.current(order=("received_at", "version")).select(
         "sensor", "day", "readings", "received_at", "deliveries", "valid"
     )
@@ -377,7 +376,7 @@ def stratified_split_job(spark: SparkSession, root: str, out: str | None = None,
     ``train`` and ``test`` hold sensor, day, stratum, the 144 readings and the
     label, numbered from 1 in (sensor, day) order.
     """
-    out = out or scratch_path(spark, "stratified_split")
+    out = out or job_folder(spark, "stratified_split", root)
     strata = labels.quartile_strata(_labelled(spark, root))
     split = labels.stratified_split(strata, p, seed)
     cols = ("sensor", "day", "stratum", "readings", "label")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -44,3 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint root, for job outputs whose location is not given."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def job_folder(spark: SparkSession, name: str, source: str) -> str:
+    """Default output folder of a job: under the checkpoint root, per job and per source folder.
+
+    The checkpoint root outlives a run, so outputs of the same job over different
+    source folders must not share a folder (keyed tables and stream checkpoints
+    would mix them).
+    """
+    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return scratch_path(spark, "loadshape", f"{name}-{tag}")
