@@ -378,11 +378,14 @@ def stratified_split_job(spark: SparkSession, root: str, out: str | None = None,
     """
     out = out or job_folder(spark, "stratified_split", root)
     strata = labels.quartile_strata(_labelled(spark, root))
-    split = labels.stratified_split(strata, p, seed)
-    cols = ("sensor", "day", "stratum", "readings", "label")
-    for name in ("train", "test"):
-        part = split.where(F.col("split") == name).select(*cols)
-        csv_io.write_indexed_csv(part, os.path.join(out, name), order_by=("sensor", "day"))
+    split = labels.stratified_split(strata, p, seed).persist()
+    try:
+        cols = ("sensor", "day", "stratum", "readings", "label")
+        for name in ("train", "test"):
+            part = split.where(F.col("split") == name).select(*cols)
+            csv_io.write_indexed_csv(part, os.path.join(out, name), order_by=("sensor", "day"), widths={"readings": 144})
+    finally:
+        split.unpersist()
     back = [
         csv_io.read_headed_csv(spark, os.path.join(out, name), schema="row_id bigint, sensor string, day date, stratum int")
         .select("sensor", "day", "stratum", F.lit(name).alias("split"))

@@ -42,6 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder: the session's checkpoint root."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint root, for job outputs whose location is not given."""
     return os.path.join(checkpoint_root(spark), *parts)
