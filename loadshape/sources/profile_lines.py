@@ -88,3 +88,43 @@ def accepted_profiles(parsed: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("readings", "file_name", "line_no"), order).alias("_w"))
         .select("sensor", "day", "_w.readings", "_w.file_name", "_w.line_no")
     )
+
+
+def drop_header_lines(lines: DataFrame, header: str | None = None, col: str = "value") -> DataFrame:
+    """Remove header lines: every line equal to ``header`` (after CR/BOM cleaning).
+
+    With no header given, a line is a header when its first field is 'sensor'.
+    Headerless input loses nothing: a data line never equals the header.
+    """
+    text = F.regexp_replace(F.regexp_replace(F.col(col), "\r$", ""), "^\ufeff", "")
+    if header is not None:
+        return lines.where(text != F.lit(header))
+    return lines.where(F.element_at(F.transform(F.split(text, ","), lambda f: F.trim(f)), 1) != HEADER_FIRST_FIELD)
+
+
+def read_profile_text(spark, path: str, width: int = SLOTS) -> DataFrame:
+    """Read wide profile text files (``sensor,date,r0..r{width-1}`` lines) into parsed lines.
+
+    Each line keeps its file and 1-based line number so rejected lines can be
+    traced. Large files are read in splits by many tasks; a line's number is its
+    split's offset in the file (from a one-row-per-split count, cumulated per file)
+    plus its position in the split, so no file is ever gathered into one task.
+    The scan is deterministic, so the count and the numbering see the same ids.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    splits = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = raw.join(offsets.select("file_name", "_block", "_offset", "_first"), ["file_name", "_block"])
+    line_no = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    lines = numbered.select(
+        F.xxhash64("file_name", line_no).alias("line_id"), "file_name", line_no.alias("line_no"), "line"
+    )
+    return parse_lines(lines, width)
