@@ -85,8 +85,25 @@ def first_at_or_below(values: Sequence[Column], labels: Sequence[int], rel_tol:
 
 
 def number_text(c: Column | str) -> Column:
-    """A double as text that parses back to the same double (Java's shortest form)."""
-    return _col(c).cast("string")
+    """A double as plain decimal text that parses back to the same double.
+
+    Starts from Java's shortest round-trip form and rewrites its scientific
+    notation (used below 1e-3 and from 1e7) into plain digits by moving the
+    decimal point, so no digit is added or lost.
+    """
+    s = _col(c).cast("string")
+    sign = F.regexp_extract(s, r"^(-?)", 1)
+    digits = F.concat(F.regexp_extract(s, r"^-?(\d)\.", 1), F.regexp_extract(s, r"\.(\d+)E", 1))
+    digits = F.regexp_replace(digits, r"0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    point = F.regexp_extract(s, r"E(-?\d+)$", 1).cast("int") + 1
+    n = F.length(digits)
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
+        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
+    )
+    return F.when(s.contains("E"), F.concat(sign, plain)).otherwise(s)
 
 
 def format_record(cols: Sequence[Column | str], sep: str = ",") -> Column:
