@@ -1,23 +1,5 @@
 """Column expressions over a day's reading array, all JVM-side built-ins."""
 
-from loadshape.functions.arrays import (
-    array_total,
-    is_complete,
-    slot_mean,
-    slice_slots,
-    squared_distance,
-    number_text,
-    format_record,
-    first_at_or_below,
-)
+from loadshape.functions.arrays import array_total, is_complete, number_text, slice_slots, slot_mean
 
-__all__ = [
-    "array_total",
-    "is_complete",
-    "slot_mean",
-    "slice_slots",
-    "squared_distance",
-    "number_text",
-    "format_record",
-    "first_at_or_below",
-]
+__all__ = ["array_total", "is_complete", "number_text", "slice_slots", "slot_mean"]

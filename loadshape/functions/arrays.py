@@ -8,8 +8,6 @@ parameters; Spark arrays are 1-based, which only these helpers deal with.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,37 +51,6 @@ def is_complete(c: Column | str, width: int = SLOTS) -> Column:
     )
 
 
-def squared_distance(c: Column | str, centre: Sequence[float]) -> Column:
-    """Sum over i of (c[i] - centre[i])^2 against a fixed centre, summed in slot order."""
-    lit_centre = F.array(*[F.lit(float(v)) for v in centre])
-    return F.aggregate(
-        F.zip_with(_col(c), lit_centre, lambda x, y: (x - y) * (x - y)),
-        F.lit(0.0),
-        lambda acc, d: acc + d,
-    )
-
-
-def first_at_or_below(values: Sequence[Column], labels: Sequence[int], rel_tol: float = 1e-9) -> tuple[Column, Column]:
-    """Pick the first label whose value is within ``rel_tol`` of the smallest value.
-
-    Returns ``(label, value)`` columns. Values within the relative tolerance of the
-    minimum count as tied, and ties go to the earlier entry, which is how nearest
-    centres and nearest days break ties.
-    """
-    smallest = F.least(*values) if len(values) > 1 else values[0]
-    bound = smallest + F.abs(smallest) * F.lit(rel_tol)
-    label = None
-    value = None
-    for v, lab in zip(values, labels):
-        if label is None:
-            label = F.when(v <= bound, F.lit(lab))
-            value = F.when(v <= bound, v)
-        else:
-            label = label.when(v <= bound, F.lit(lab))
-            value = value.when(v <= bound, v)
-    return label, value
-
-
 def number_text(c: Column | str) -> Column:
     """A double as plain decimal text that parses back to the same double.
 
@@ -104,14 +71,3 @@ def number_text(c: Column | str) -> Column:
         .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
     )
     return F.when(s.contains("E"), F.concat(sign, plain)).otherwise(s)
-
-
-def format_record(cols: Sequence[Column | str], sep: str = ",") -> Column:
-    """Join scalar fields and whole arrays into one delimited text record.
-
-    Array columns are expanded element by element; doubles use ``number_text``.
-    """
-    parts = []
-    for c in cols:
-        parts.append(_col(c))
-    return F.concat_ws(sep, *parts)

@@ -33,7 +33,7 @@ def uploads(spark):
         ("f2.csv", 2, _line("x1", "2024-01-01", good)),
     ]
     rows = [(i + 1, f, n, t) for i, (f, n, t) in enumerate(lines)]
-    return spark.createDataFrame(rows, profile_lines.__name__ and "line_id bigint, file_name string, line_no int, line string")
+    return spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string")
 
 
 def test_reasons(uploads):
