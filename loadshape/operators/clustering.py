@@ -146,6 +146,24 @@ def load_curves(assigned_with_readings: DataFrame, width: int = 144) -> DataFram
     )
 
 
+def kmeans_features(valid: DataFrame, skip_first: int = 1, skip_last: int = 1) -> DataFrame:
+    """Every valid day's clustering vector as an ML ``features`` column, cached for fitting."""
+    feats = valid.select(array_to_vector(cluster_vector("readings", skip_first, skip_last)).alias("features"))
+    return feats.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_kmeans_on(features: DataFrame, k: int = 5, max_iter: int = 20, seed: int = 2020, tol: float = 1e-4):
+    """Fit k-means (k-means|| start, Euclidean) on a ``features`` column.
+
+    Returns ``(centres, model)`` where ``centres`` is [(cluster, centre)] renumbered
+    by ascending level, so cluster numbers do not depend on the random start.
+    """
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features").fit(features)
+    raw = [list(map(float, c)) for c in model.clusterCenters()]
+    ordered = sorted(raw, key=lambda c: (sum(c), c))
+    return [(i, c) for i, c in enumerate(ordered)], model
+
+
 def fit_kmeans(
     valid: DataFrame,
     k: int = 5,
@@ -155,21 +173,12 @@ def fit_kmeans(
     skip_last: int = 1,
     tol: float = 1e-4,
 ):
-    """Fit k-means (k-means|| start, Euclidean) on every valid day's cluster vector.
-
-    Returns ``(centres, model)`` where ``centres`` is [(cluster, centre)] renumbered
-    by ascending level, so cluster numbers do not depend on the random start.
-    The features are cached for the fit and released after.
-    """
-    feats = valid.select(array_to_vector(cluster_vector("readings", skip_first, skip_last)).alias("features"))
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit k-means on every valid day's cluster vector (features cached for the fit, then released)."""
+    feats = kmeans_features(valid, skip_first, skip_last)
     try:
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features").fit(feats)
+        return fit_kmeans_on(feats, k, max_iter, seed, tol)
     finally:
         feats.unpersist()
-    raw = [list(map(float, c)) for c in model.clusterCenters()]
-    ordered = sorted(raw, key=lambda c: (sum(c), c))
-    return [(i, c) for i, c in enumerate(ordered)], model
 
 
 def level_of(centre: Sequence[float]) -> float:

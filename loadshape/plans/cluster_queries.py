@@ -273,12 +273,16 @@ def kmeans_k_sweep(spark: SparkSession, root: str, ks=range(2, 11), max_iter: in
     step behind when it stops at the iteration limit).
     """
     valid = _valid(spark, root)
+    feats = clustering.kmeans_features(valid)
     fitted = {}
     iterations = {}
-    for k in ks:
-        centres, model = clustering.fit_kmeans(valid, k=k, max_iter=max_iter, seed=seed)
-        fitted[int(k)] = centres
-        iterations[int(k)] = int(model.summary.numIter)
+    try:
+        for k in ks:
+            centres, model = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
+            fitted[int(k)] = centres
+            iterations[int(k)] = int(model.summary.numIter)
+    finally:
+        feats.unpersist()
     cost = clustering.clustering_cost(clustering.assign(valid, fitted))
     meta = spark.createDataFrame([(k, iterations[k]) for k in fitted], "k int, iterations int")
     return cost.select(F.col("set_id").cast("int").alias("k"), "days", "wssse").join(meta, "k").orderBy("k")
