@@ -117,17 +117,6 @@ def repeated_folds(train: DataFrame, k: int = 10, repeats: int = 5, seed: int =
     )
 
 
-def param_grid(spark, sizes=(1, 2, 3, 4, 5, 6), decays=(0.1, 0.2, 0.3, 0.4, 0.5)) -> DataFrame:
-    """The tuning grid: every (size, decay) pair, numbered from 1 by size then decay."""
-    rows = []
-    cid = 0
-    for s in sizes:
-        for d in decays:
-            cid += 1
-            rows.append((cid, int(s), float(d)))
-    return spark.createDataFrame(rows, "config_id int, size int, decay double")
-
-
 def scale_target(df: DataFrame, scale: float, col: str = "label", out: str = "target") -> DataFrame:
     """Divide the label by a scale before fitting (1 when the scale is not above 0)."""
     s = float(scale) if scale and scale > 0 else 1.0
