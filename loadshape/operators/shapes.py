@@ -31,6 +31,20 @@ def daily_stats(valid: DataFrame) -> DataFrame:
     )
 
 
+def load_factors(valid: DataFrame) -> DataFrame:
+    """Each day's load factor: mean reading over peak reading (null when the peak is not above 0)."""
+    r = F.col("readings")
+    peak = F.array_max(r)
+    mean = array_total(r) / F.size(r)
+    return valid.select(
+        "sensor",
+        "day",
+        mean.alias("mean_value"),
+        peak.alias("peak_value"),
+        F.when(peak > 0, mean / peak).alias("load_factor"),
+    )
+
+
 def peak_slots(valid: DataFrame) -> DataFrame:
     """Each day's largest reading, the lowest slot holding it, and its smallest reading."""
     r = F.col("readings")

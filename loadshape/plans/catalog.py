@@ -33,6 +33,7 @@ QUERIES: dict[str, Query] = {
     "first_profile_rows": pq.first_profile_rows,
     "peak_slot_per_day": pq.peak_slot_per_day,
     "hourly_profile_rollup": pq.hourly_profile_rollup,
+    "daily_load_factor": pq.daily_load_factor,
     "monthly_consumption": pq.monthly_consumption,
     "weekday_profile_means": pq.weekday_profile_means,
     "missing_days_report": pq.missing_days_report,
@@ -55,6 +56,7 @@ QUERIES: dict[str, Query] = {
     "persistence_baseline_metrics": fq.persistence_baseline_metrics,
     "actual_vs_predicted": fq.actual_vs_predicted,
     "forecast_coverage": fq.forecast_coverage,
+    "forecast_skill": fq.forecast_skill,
     "forecast_reissue_audit": fq.forecast_reissue_audit,
     "residual_quantiles": fq.residual_quantiles,
     "model_comparison": fq.model_comparison,

@@ -225,6 +225,19 @@ FROM valid_days
 """
 
 
+def daily_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid day's mean, peak and load factor (mean / peak), a flatness measure of the load shape."""
+    return shapes.load_factors(_valid(spark, root))
+
+
+DAILY_LOAD_FACTOR_SQL = f"""
+WITH {VALID_DAYS_CTE.strip()}
+SELECT sensor, day, list_sum(readings) / 144.0 AS mean_value, list_max(readings) AS peak_value,
+       CASE WHEN list_max(readings) > 0 THEN (list_sum(readings) / 144.0) / list_max(readings) END AS load_factor
+FROM valid_days
+"""
+
+
 def hourly_profile_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Each valid day's 24 hourly totals and its day total."""
     return shapes.hourly_rollup(_valid(spark, root))
