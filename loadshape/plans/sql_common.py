@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference SQL of several queries (DuckDB dialect)."""
+"""SQL building blocks shared by the DuckDB SQL of several queries (DuckDB dialect)."""
 
 # Current delivery per sensor-day, valid days and their day mean (slots 1..143).
 VALID_DAYS_CTE = """
