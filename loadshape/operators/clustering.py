@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import StorageLevel
 
+from loadshape import SLOTS
 from loadshape.functions import array_total, slice_slots
 
 # Largest number of centroid values (clusters x dimensions over all sets) that is
@@ -137,12 +138,54 @@ def clustering_cost(assigned: DataFrame) -> DataFrame:
     )
 
 
-def load_curves(assigned_with_readings: DataFrame, width: int = 144) -> DataFrame:
-    """Per (set_id, cluster): members and the mean of every slot over the members' full days."""
-    r = F.col("readings")
-    return assigned_with_readings.groupBy("set_id", "cluster").agg(
-        F.count(F.lit(1)).alias("members"),
-        F.array(*[F.avg(r[i]) for i in range(width)]).alias("curve"),
+CURVE_SUMS_SCHEMA = "set_id bigint, cluster int, members bigint, sums array<double>"
+
+
+def load_curves(
+    days: DataFrame, centres: Centres, width: int = SLOTS, skip_first: int = 1, skip_last: int = 1
+) -> DataFrame:
+    """Per (set_id, cluster) with members: the member count and the mean of every slot over the members.
+
+    Each Arrow batch is assigned in NumPy and reduced right there to one row per
+    (set, cluster): its member count and per-slot sums over the full days. Only
+    those partial sums leave the task; Spark adds them up per cluster with one
+    partial aggregation per slot. The readings themselves are never shuffled or
+    sent back from Python.
+    """
+    vec_col = "_vec"
+    staged = days.select("readings", cluster_vector("readings", skip_first, skip_last).alias(vec_col))
+    packed = {
+        int(sid): (np.array([c for c, _ in cs], dtype=np.int32), np.array([v for _, v in cs], dtype=np.float64))
+        for sid, cs in centres.items()
+    }
+    shipped = days.sparkSession.sparkContext.broadcast(packed)
+
+    def run(batches):
+        sets = shipped.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            full = np.vstack(pdf["readings"].to_numpy()).astype(np.float64)
+            x = np.vstack(pdf[vec_col].to_numpy()).astype(np.float64)
+            for sid, (labels, matrix) in sorted(sets.items()):
+                pick, _ = nearest_centres(x, matrix)
+                rows = []
+                for k in np.unique(pick):
+                    members = full[pick == k]
+                    rows.append((sid, int(labels[k]), len(members), members.sum(axis=0).tolist()))
+                yield pd.DataFrame(rows, columns=["set_id", "cluster", "members", "sums"])
+
+    partial = staged.mapInPandas(run, CURVE_SUMS_SCHEMA)
+    sums = F.col("sums")
+    return (
+        partial.groupBy("set_id", "cluster")
+        .agg(F.sum("members").alias("members"), *[F.sum(sums[i]).alias(f"_s{i}") for i in range(width)])
+        .select(
+            "set_id",
+            "cluster",
+            "members",
+            F.array(*[F.col(f"_s{i}") / F.col("members") for i in range(width)]).alias("curve"),
+        )
     )
 
 

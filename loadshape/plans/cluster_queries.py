@@ -140,8 +140,7 @@ ORDER BY a.day
 def cluster_load_curves(spark: SparkSession, root: str) -> DataFrame:
     """Mean full-day load curve of the days assigned to each cluster of each set."""
     centres = clustering.load_centres(read_centroids(spark, root))
-    assigned = clustering.assign(_valid(spark, root), centres, keep=("sensor", "day", "readings"))
-    return clustering.load_curves(assigned)
+    return clustering.load_curves(_valid(spark, root), centres)
 
 
 def cluster_share_by_sensor(spark: SparkSession, root: str) -> DataFrame:
