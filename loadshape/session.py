@@ -55,6 +55,12 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
 
 
+# Version of the layout of kept tables and stream checkpoints. Part of every
+# default job folder, so state written by a library with another layout is
+# never resumed.
+STATE_LAYOUT = 3
+
+
 def job_folder(spark: SparkSession, name: str, source: str) -> str:
     """Default output folder of a job: under the checkpoint root, per job and per source folder.
 
@@ -63,4 +69,4 @@ def job_folder(spark: SparkSession, name: str, source: str) -> str:
     would mix them).
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return scratch_path(spark, "loadshape", f"{name}-{tag}")
+    return scratch_path(spark, "loadshape", f"layout{STATE_LAYOUT}", f"{name}-{tag}")
