@@ -29,13 +29,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    Read from the session (``spark.checkpoint.dir``); only when it is unset, as in a
-    local run, a fresh scratch folder is made and registered.
+    Read from the session (``spark.checkpoint.dir``). Only in local mode, when it is
+    unset, a fresh scratch folder is made and registered; on a cluster an unset
+    folder is an error, since a machine-local folder is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach (shared storage)")
         root = tempfile.mkdtemp(prefix="loadshape-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
