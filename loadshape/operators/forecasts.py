@@ -136,19 +136,27 @@ def residual_quantiles(pairs: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int =
     )
 
 
-def compare_models(forecasts: DataFrame, labelled: DataFrame, model_a: str, model_b: str) -> DataFrame:
-    """Two models' latest forecasts side by side per (sensor, day), with the actual when known.
+def side_by_side(forecasts: DataFrame, models: dict[str, str]) -> DataFrame:
+    """Latest forecasts of several models as columns, one row per (sensor, day) that all of them cover.
 
-    One aggregation keyed by (sensor, day) picks both models' latest issue (an
-    ordering that is null for the other model's rows is skipped by ``max_by``).
-    Keys where either latest value is missing or null are dropped.
+    ``models`` maps a model name to its output column. One aggregation keyed by
+    (sensor, day) picks every model's latest issue (an ordering that is null for
+    other models' rows is skipped by ``max_by``); keys where any model's latest
+    value is missing or null are dropped.
     """
     m = F.col("model")
-    two = forecasts.where(m.isin(model_a, model_b))
-    paired = two.groupBy("sensor", "day").agg(
-        F.max_by("prediction", F.when(m == model_a, _issue_order())).alias("prediction_a"),
-        F.max_by("prediction", F.when(m == model_b, _issue_order())).alias("prediction_b"),
-    ).where(F.col("prediction_a").isNotNull() & F.col("prediction_b").isNotNull())
+    chosen = forecasts.where(m.isin(*models))
+    cols = [F.max_by("prediction", F.when(m == name, _issue_order())).alias(out) for name, out in models.items()]
+    keep = None
+    for out in models.values():
+        cond = F.col(out).isNotNull()
+        keep = cond if keep is None else keep & cond
+    return chosen.groupBy("sensor", "day").agg(*cols).where(keep)
+
+
+def compare_models(forecasts: DataFrame, labelled: DataFrame, model_a: str, model_b: str) -> DataFrame:
+    """Two models' latest forecasts side by side per (sensor, day), with the actual when known."""
+    paired = side_by_side(forecasts, {model_a: "prediction_a", model_b: "prediction_b"})
     actuals = labelled.select("sensor", "day", F.col("label").alias("actual"))
     return paired.join(actuals, ["sensor", "day"], "left").select(
         "sensor", "day", "prediction_a", "prediction_b", "actual"

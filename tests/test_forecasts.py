@@ -53,3 +53,17 @@ def test_leaderboard_ties(spark):
     )
     got = {r.sensor: (r.best_model, r.n_models) for r in forecasts.leaderboard(m).collect()}
     assert got == {"S": ("c", 3), "T": ("a", 1)}
+
+
+def test_side_by_side_many_models(spark):
+    t = dt.datetime(2024, 1, 2)
+    rows = [
+        (1, "a", "S", D(2024, 1, 1), 1.0, t),
+        (2, "b", "S", D(2024, 1, 1), 2.0, t),
+        (3, "c", "S", D(2024, 1, 1), 3.0, t),
+        (4, "a", "S", D(2024, 1, 2), 4.0, t),
+        (5, "b", "S", D(2024, 1, 2), None, t),
+    ]
+    df = spark.createDataFrame(rows, "forecast_id bigint, model string, sensor string, day date, prediction double, issued_at timestamp")
+    got = [tuple(r) for r in forecasts.side_by_side(df, {"a": "pa", "b": "pb", "c": "pc"}).collect()]
+    assert got == [("S", D(2024, 1, 1), 1.0, 2.0, 3.0)]
