@@ -155,61 +155,82 @@ def slot_percentiles(valid: DataFrame, probs=(0.5, 0.95), accuracy: int = 10_000
     )
 
 
-NEAREST_SCHEMA = "sensor string, day date, nearest_day date, distance double"
-
-
 NEAREST_REL_TOL = 1e-9
-NEAREST_BLOCK = 32
+BLOCK_DAYS = 128
+CANDIDATE_SCHEMA = "sensor string, day date, cand_day date, distance double"
 
 
-def _nearest_within_sensor(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each day of one sensor, the other day at the smallest Euclidean distance.
+def _block_pair_candidates(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Nearest other day for every day of one block pair of one sensor.
 
-    Distances are summed slot by slot from exact differences (no norm expansion),
-    in blocks of rows so memory stays at block x days. Ties within ``rel_tol`` go
-    to the earlier day.
+    The group holds the days of calendar blocks ``a`` and ``b`` (a <= b) of one
+    sensor; each day is compared with the days of the other block (and, when
+    a == b, with the others of its own block). For every day, all candidates
+    within the relative tolerance of its smallest distance are returned, so the
+    final pick over all block pairs can apply the same tie rule.
     """
-    rel_tol, block = NEAREST_REL_TOL, NEAREST_BLOCK
-    pdf = pdf.sort_values("day").reset_index(drop=True)
-    n = len(pdf)
-    if n < 2:
-        empty = pdf.iloc[0:0]
-        return pd.DataFrame(
-            {"sensor": empty["sensor"], "day": empty["day"], "nearest_day": empty["day"], "distance": np.array([], dtype=np.float64)}
-        )
+    a, b = int(pdf["_a"].iloc[0]), int(pdf["_b"].iloc[0])
+    pdf = pdf.drop_duplicates(["day"]).sort_values("day").reset_index(drop=True)
     x = np.vstack(pdf["readings"].to_numpy()).astype(np.float64)
-    best_idx = np.empty(n, dtype=np.int64)
-    best_d = np.empty(n, dtype=np.float64)
-    for lo in range(0, n, block):
-        hi = min(n, lo + block)
-        diff = x[lo:hi, None, :] - x[None, :, :]
+    days = pdf["day"].to_numpy()
+    blocks = pdf["_block"].to_numpy()
+    out_rows = {"day": [], "cand_day": [], "distance": []}
+    for side, other in ((a, b), (b, a)) if a != b else ((a, a),):
+        rows = np.flatnonzero(blocks == side)
+        cols = np.flatnonzero(blocks == other)
+        if len(rows) == 0 or len(cols) == 0:
+            continue
+        diff = x[rows][:, None, :] - x[cols][None, :, :]
         d2 = np.einsum("ijk,ijk->ij", diff, diff)
-        for r in range(hi - lo):
-            d2[r, lo + r] = np.inf
-        m = d2.min(axis=1)
-        bound = m + np.abs(m) * rel_tol
-        idx = np.argmax(d2 <= bound[:, None], axis=1)
-        best_idx[lo:hi] = idx
-        best_d[lo:hi] = np.sqrt(d2[np.arange(hi - lo), idx])
-    return pd.DataFrame(
-        {
-            "sensor": pdf["sensor"],
-            "day": pdf["day"],
-            "nearest_day": pdf["day"].to_numpy()[best_idx],
-            "distance": best_d,
-        }
-    )
+        if side == other:
+            d2[np.arange(len(rows)), np.arange(len(rows))] = np.inf
+        best = d2.min(axis=1)
+        for i, r in enumerate(rows):
+            if not np.isfinite(best[i]):
+                continue
+            for j in np.flatnonzero(d2[i] <= best[i] + abs(best[i]) * NEAREST_REL_TOL):
+                out_rows["day"].append(days[r])
+                out_rows["cand_day"].append(days[cols[j]])
+                out_rows["distance"].append(float(np.sqrt(d2[i, j])))
+    out = pd.DataFrame(out_rows)
+    out.insert(0, "sensor", pdf["sensor"].iloc[0])
+    if out.empty:
+        out = pd.DataFrame(
+            {"sensor": pdf["sensor"].iloc[0:0], "day": pdf["day"].iloc[0:0], "cand_day": pdf["day"].iloc[0:0], "distance": np.array([], dtype=np.float64)}
+        )
+    return out
 
 
-def nearest_days(valid: DataFrame) -> DataFrame:
-    """For every valid day, the most similar other valid day of the same sensor.
+def nearest_days(valid: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:
+    """For every valid day, the most similar other valid day of the same sensor (Euclidean, all slots).
 
-    Grouped by sensor: after the dedupe a sensor holds one row per calendar day,
-    so a group is bounded by the calendar span. Pairs are scored inside the task
-    with NumPy and never emitted as rows.
+    A sensor's days are cut into calendar blocks of ``block_days``; every pair of
+    the sensor's blocks is one group (at most two blocks of days), scored in
+    NumPy without emitting row pairs. Each day thus meets every other day of its
+    sensor in exactly one group, however long the sensor's history; the best
+    candidates of all groups are then reduced per day: the smallest distance,
+    ties within 1e-9 relative to the earlier day.
     """
+    days = valid.select(
+        "sensor", "day", "readings", F.floor(F.datediff("day", F.lit("1970-01-01")) / block_days).cast("long").alias("_block")
+    )
+    blocks = days.select("sensor", "_block").distinct()
+    pairs = (
+        blocks.alias("p")
+        .join(blocks.alias("q"), "sensor")
+        .where(F.col("p._block") <= F.col("q._block"))
+        .select("sensor", F.col("p._block").alias("_a"), F.col("q._block").alias("_b"))
+    )
+    left = days.join(pairs.withColumn("_block", F.col("_a")), ["sensor", "_block"])
+    right = days.join(pairs.where(F.col("_a") != F.col("_b")).withColumn("_block", F.col("_b")), ["sensor", "_block"])
+    cols = ["sensor", "day", "readings", "_block", "_a", "_b"]
+    cands = left.select(*cols).unionByName(right.select(*cols)).groupBy("sensor", "_a", "_b").applyInPandas(_block_pair_candidates, CANDIDATE_SCHEMA)
+    per_day = Window.partitionBy("sensor", "day")
+    best = F.min("distance").over(per_day)
     return (
-        valid.select("sensor", "day", "readings")
-        .groupBy("sensor")
-        .applyInPandas(_nearest_within_sensor, NEAREST_SCHEMA)
+        cands.withColumn("_best", best)
+        .where(F.col("distance") <= F.col("_best") + F.abs(F.col("_best")) * F.lit(NEAREST_REL_TOL))
+        .groupBy("sensor", "day")
+        .agg(F.min_by(F.struct("cand_day", "distance"), F.col("cand_day")).alias("_w"))
+        .select("sensor", "day", F.col("_w.cand_day").alias("nearest_day"), F.col("_w.distance").alias("distance"))
     )

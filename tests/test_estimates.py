@@ -125,3 +125,29 @@ def test_centre_set_assignment_is_nearest(spark, sf0001):
         d2 = ((x[(r.sensor, r.day)][None, :] - c) ** 2).sum(axis=1)
         assert r.cluster == int(np.flatnonzero(d2 <= d2.min() * (1 + 1e-9))[0])
         assert math.isclose(r.sq_dist, d2[r.cluster], rel_tol=1e-9)
+
+
+def test_nearest_days_match_brute_force_with_small_blocks(spark, sf0001):
+    from loadshape.operators import shapes
+
+    valid_df = deliveries.valid_days(read_profiles(spark, sf0001))
+    got = {(r.sensor, r.day): (r.nearest_day, r.distance) for r in shapes.nearest_days(valid_df, block_days=5).collect()}
+    same = {(r.sensor, r.day): (r.nearest_day, r.distance) for r in shapes.nearest_days(valid_df).collect()}
+    valid = valid_df.toPandas()
+    want = {}
+    for sensor, g in valid.groupby("sensor"):
+        g = g.sort_values("day")
+        x = np.vstack(g.readings.to_numpy())
+        days = g.day.to_list()
+        for i, d in enumerate(days):
+            dist = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+            dist[i] = np.inf
+            if not np.isfinite(dist.min()):
+                continue
+            m = dist.min()
+            j = int(np.flatnonzero(dist <= m * (1 + 1e-9) + 1e-12)[0])
+            want[(sensor, d)] = (days[j], m)
+    assert set(got) == set(want) == set(same)
+    for k, (day, dist) in want.items():
+        assert got[k][0] == day and same[k][0] == day
+        assert math.isclose(got[k][1], dist, rel_tol=1e-9) and math.isclose(same[k][1], dist, rel_tol=1e-9)
