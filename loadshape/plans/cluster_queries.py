@@ -253,38 +253,52 @@ def export_cluster_report_csv(spark: SparkSession, root: str, out: str | None =
 
 
 def kmeans_centroids(spark: SparkSession, root: str, k: int = 5, max_iter: int = 20, seed: int = 2020) -> DataFrame:
-    """Five k-means centres fitted to all valid days: centre, level and member count."""
-    valid = _valid(spark, root)
-    centres, _ = clustering.fit_kmeans(valid, k=k, max_iter=max_iter, seed=seed)
-    members = clustering.assign(valid, {0: centres}).groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
-    rows = [(cl, c, clustering.level_of(c)) for cl, c in centres]
-    table = spark.createDataFrame(rows, "cluster int, centroid array<double>, level double")
-    return table.join(members, "cluster", "left").select(
-        "cluster", "centroid", "level", F.coalesce("members", F.lit(0)).cast("bigint").alias("members")
-    )
+    """Five k-means centres fitted to all valid days: centre, level and member count.
+
+    The valid days are cached once for the fit and the member count; the result
+    has k rows, so it is assembled from the counted members directly.
+    """
+    valid = _valid(spark, root).persist()
+    try:
+        feats = clustering.kmeans_features(valid)
+        try:
+            centres, _ = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
+        finally:
+            feats.unpersist()
+        counts = clustering.assign(valid, {0: centres}).groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()
+    finally:
+        valid.unpersist()
+    members = {int(r["cluster"]): int(r["n"]) for r in counts}
+    rows = [(cl, c, clustering.level_of(c), members.get(cl, 0)) for cl, c in centres]
+    return spark.createDataFrame(rows, "cluster int, centroid array<double>, level double, members bigint")
 
 
 def kmeans_k_sweep(spark: SparkSession, root: str, ks=range(2, 11), max_iter: int = 20, seed: int = 2020) -> DataFrame:
     """Clustering cost of k-means for each k, to choose the number of clusters.
 
-    For every k the centres are fitted, then every valid day is assigned and the
-    cost recomputed from the final centres (the fit's own training cost lags one
-    step behind when it stops at the iteration limit).
+    For every k the centres are fitted on the same cached features, then every
+    valid day is assigned to all fitted sets in one pass and the cost recomputed
+    from the final centres (the fit's own training cost lags one step behind
+    when it stops at the iteration limit). One row per k: k, days, wssse,
+    iterations.
     """
-    valid = _valid(spark, root)
-    feats = clustering.kmeans_features(valid)
-    fitted = {}
-    iterations = {}
+    valid = _valid(spark, root).persist()
     try:
-        for k in ks:
-            centres, model = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
-            fitted[int(k)] = centres
-            iterations[int(k)] = int(model.summary.numIter)
+        feats = clustering.kmeans_features(valid)
+        fitted = {}
+        iterations = {}
+        try:
+            for k in ks:
+                centres, model = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
+                fitted[int(k)] = centres
+                iterations[int(k)] = int(model.summary.numIter)
+        finally:
+            feats.unpersist()
+        cost = clustering.clustering_cost(clustering.assign(valid, fitted)).collect()
     finally:
-        feats.unpersist()
-    cost = clustering.clustering_cost(clustering.assign(valid, fitted))
-    meta = spark.createDataFrame([(k, iterations[k]) for k in fitted], "k int, iterations int")
-    return cost.select(F.col("set_id").cast("int").alias("k"), "days", "wssse").join(meta, "k").orderBy("k")
+        valid.unpersist()
+    rows = sorted((int(r["set_id"]), int(r["days"]), float(r["wssse"]), iterations[int(r["set_id"])]) for r in cost)
+    return spark.createDataFrame(rows, "k int, days bigint, wssse double, iterations int")
 
 
 def profile_clustering(spark: SparkSession, root: str, k: int = 5, max_iter: int = 20, seed: int = 2020):
