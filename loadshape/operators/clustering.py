@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import StorageLevel
 
-from loadshape import SLOTS
 from loadshape.functions import array_total, slice_slots
 
 # Largest number of centroid values (clusters x dimensions over all sets) that is
@@ -141,16 +140,14 @@ def clustering_cost(assigned: DataFrame) -> DataFrame:
 CURVE_SUMS_SCHEMA = "set_id bigint, cluster int, members bigint, sums array<double>"
 
 
-def load_curves(
-    days: DataFrame, centres: Centres, width: int = SLOTS, skip_first: int = 1, skip_last: int = 1
-) -> DataFrame:
+def load_curves(days: DataFrame, centres: Centres, skip_first: int = 1, skip_last: int = 1) -> DataFrame:
     """Per (set_id, cluster) with members: the member count and the mean of every slot over the members.
 
     Each Arrow batch is assigned in NumPy and reduced right there to one row per
     (set, cluster): its member count and per-slot sums over the full days. Only
-    those partial sums leave the task; Spark adds them up per cluster with one
-    partial aggregation per slot. The readings themselves are never shuffled or
-    sent back from Python.
+    those partial sums leave the task; Spark adds them up per (cluster, slot)
+    and gathers each cluster's slots into its curve. The readings themselves are
+    never shuffled or sent back from Python.
     """
     vec_col = "_vec"
     staged = days.select("readings", cluster_vector("readings", skip_first, skip_last).alias(vec_col))
@@ -176,16 +173,19 @@ def load_curves(
                 yield pd.DataFrame(rows, columns=["set_id", "cluster", "members", "sums"])
 
     partial = staged.mapInPandas(run, CURVE_SUMS_SCHEMA)
-    sums = F.col("sums")
-    return (
-        partial.groupBy("set_id", "cluster")
-        .agg(F.sum("members").alias("members"), *[F.sum(sums[i]).alias(f"_s{i}") for i in range(width)])
-        .select(
-            "set_id",
-            "cluster",
-            "members",
-            F.array(*[F.col(f"_s{i}") / F.col("members") for i in range(width)]).alias("curve"),
-        )
+    slot_sums = (
+        partial.select("set_id", "cluster", F.posexplode("sums").alias("slot", "v"))
+        .groupBy("set_id", "cluster", "slot")
+        .agg(F.sum("v").alias("s"))
+    )
+    members = partial.groupBy("set_id", "cluster").agg(F.sum("members").alias("members"))
+    # one entry per slot: the list per (set, cluster) is bounded by the day's width
+    curves = slot_sums.groupBy("set_id", "cluster").agg(F.array_sort(F.collect_list(F.struct("slot", "s"))).alias("_c"))
+    return curves.join(members, ["set_id", "cluster"]).select(
+        "set_id",
+        "cluster",
+        "members",
+        F.transform("_c", lambda e: e["s"] / F.col("members")).alias("curve"),
     )
 
 
