@@ -1,6 +1,5 @@
 """Physical plans: the flagship labels need no join and no Python; filters reach the scan."""
 
-import os
 
 from loadshape.plans import profile_queries
 
