@@ -49,7 +49,9 @@ def parse_lines(lines: DataFrame, width: int = SLOTS) -> DataFrame:
     date_text = F.when(F.size(f) >= 2, F.element_at(f, 2))
     day = F.when(date_text.rlike(ISO_DATE), F.try_to_date(date_text, "yyyy-MM-dd"))
     raw = F.when(F.size(f) > 2, F.slice(f, 3, F.size(f) - 2)).otherwise(F.array().cast("array<string>"))
-    all_numbers = F.forall(raw, lambda x: x.rlike(PLAIN_NUMBER))
+    # one anchored pattern over the joined readings instead of one match per reading
+    number = PLAIN_NUMBER.strip("^$")
+    all_numbers = F.array_join(raw, ",").rlike(f"^{number}(,{number})*$")
     reason = (
         F.when(first == "", "no_sensor")
         .when(day.isNull(), "bad_date")
