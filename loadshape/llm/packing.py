@@ -32,7 +32,7 @@ END_TOKEN = 1
 #: Pieces packed together in one task; bounds its memory.
 GROUP_PIECES = 50_000
 #: Distinct words whose token ids a worker remembers from batch to batch.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PIECE_COLUMNS = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
@@ -60,15 +60,15 @@ class WordTokens:
         """The ids of each word as little-endian unsigned 32-bit numbers."""
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        new = [w for w in words if w not in self.known]
-        parts = [self._parts(w) for w in new]
+        parts = [self._parts(w) for w in words]
         self._encode([p for p in dict.fromkeys(p for both in parts for p in both) if p not in self.known])
-        for word, (letters, rest) in zip(new, parts):
-            self.known[word] = self.known[letters] + self.known[rest]
-        return [self.known[w] for w in words]
+        return [self.known[letters] + self.known[rest] for letters, rest in parts]
 
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
+        """A word's letters in lower case and the full stops and commas after them; other words stay whole."""
+        if word.isalpha():
+            return (word, "") if "Σ" in word else (word.lower(), "")
         letters = word.rstrip(".,")
         if letters.isalpha() and "Σ" not in letters:
             return letters.lower(), word[len(letters) :]

@@ -13,6 +13,7 @@ from loadshape.llm import (
     nearest_vectors,
     packing,
     personal_data,
+    piece_matching,
     quality_model,
     quality_rules,
     sharding,
@@ -88,3 +89,9 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def assign_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard of at most 128 MB."""
     return sharding.assign_shards(read_table(spark, root, "documents", "doc_id", "text"))
+
+
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece ids of every document."""
+    docs = read_table(spark, root, "documents", "doc_id", "text")
+    return piece_matching.encode(docs, tokenizer_file("piece_bpe_32k.model"))
