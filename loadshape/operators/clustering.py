@@ -10,6 +10,7 @@ day's row already is.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,11 +23,11 @@ from pyspark.sql import types as T
 from pyspark import StorageLevel
 
 from loadshape.functions import array_total, slice_slots
+from loadshape.operators.chunks import in_chunks
 
-# Largest number of centroid values (clusters x dimensions over all sets) that is
-# broadcast for assignment. Centroid sets are model parameters; anything
-# larger than this is not a set of load shapes and is refused.
-MAX_CENTROID_VALUES = 1_000_000
+# Centroid values (clusters x dimensions) that are broadcast together. More sets
+# than that are assigned in several passes, so no number of sets is refused.
+CHUNK_VALUES = 1_000_000
 
 Centres = Mapping[int, Sequence[tuple[int, Sequence[float]]]]
 
@@ -36,14 +37,8 @@ def cluster_vector(readings: Column | str = "readings", skip_first: int = 1, ski
     return slice_slots(readings, skip_first, skip_last)
 
 
-def load_centres(centroid_sets: DataFrame, max_values: int = MAX_CENTROID_VALUES) -> dict[int, list[tuple[int, list[float]]]]:
-    """Collect centroid sets as {set_id: [(cluster, centre), ...]} sorted by cluster.
-
-    The size is checked in Spark before anything reaches the driver.
-    """
-    size = centroid_sets.select(F.sum(F.size("centroid")).alias("v"), F.count(F.lit(1)).alias("n")).first()
-    if size["n"] and (size["v"] or 0) > max_values:
-        raise ValueError(f"centroid sets hold {size['v']} values, more than the {max_values} allowed")
+def load_centres(centroid_sets: DataFrame) -> dict[int, list[tuple[int, list[float]]]]:
+    """Collect centroid sets as {set_id: [(cluster, centre), ...]} sorted by cluster."""
     rows = centroid_sets.dropDuplicates(["set_id", "cluster"]).collect()
     out: dict[int, list[tuple[int, list[float]]]] = {}
     for r in rows:
@@ -77,15 +72,19 @@ def assign(
     keep: Sequence[str] = ("sensor", "day"),
     skip_first: int = 1,
     skip_last: int = 1,
+    chunk_values: int = CHUNK_VALUES,
 ) -> DataFrame:
     """One row per (set_id, day): set_id, ``keep`` columns, cluster, sq_dist.
 
-    The centre sets (bounded, see ``load_centres``) are broadcast once; each Arrow
+    The centre sets are broadcast, at most ``chunk_values`` values at a time; each Arrow
     batch of days is compared with every centre in vectorised NumPy where the
     rows already are, so assignment is a narrow step with no join and no
     shuffle. (The same distances in SQL array functions run interpreted per
     element and are several times slower.)
     """
+    chunks = in_chunks(centres, lambda cs: sum(len(v) for _, v in cs), chunk_values)
+    if len(chunks) > 1:
+        return reduce(DataFrame.unionAll, [assign(days, c, keep, skip_first, skip_last, chunk_values) for c in chunks])
     vec_col = "_vec"
     staged = days.select(*keep, cluster_vector("readings", skip_first, skip_last).alias(vec_col))
     keep_fields = [f for f in staged.schema.fields if f.name != vec_col]
@@ -137,14 +136,14 @@ def clustering_cost(assigned: DataFrame) -> DataFrame:
     )
 
 
-CURVE_SUMS_SCHEMA = "set_id bigint, cluster int, members bigint, sums array<double>"
+CURVE_SUMS_SCHEMA = "set_id bigint, cluster int, sums array<double>"
 
 
 def load_curves(days: DataFrame, centres: Centres, skip_first: int = 1, skip_last: int = 1) -> DataFrame:
     """Per (set_id, cluster) with members: the member count and the mean of every slot over the members.
 
     Each Arrow batch is assigned in NumPy and reduced right there to one row per
-    (set, cluster): its member count and per-slot sums over the full days. Only
+    (set, cluster): its member count followed by per-slot sums over the full days. Only
     those partial sums leave the task; Spark adds them up per (cluster, slot)
     and gathers each cluster's slots into its curve. The readings themselves are
     never shuffled or sent back from Python.
@@ -169,8 +168,8 @@ def load_curves(days: DataFrame, centres: Centres, skip_first: int = 1, skip_las
                 rows = []
                 for k in np.unique(pick):
                     members = full[pick == k]
-                    rows.append((sid, int(labels[k]), len(members), members.sum(axis=0).tolist()))
-                yield pd.DataFrame(rows, columns=["set_id", "cluster", "members", "sums"])
+                    rows.append((sid, int(labels[k]), [float(len(members)), *members.sum(axis=0).tolist()]))
+                yield pd.DataFrame(rows, columns=["set_id", "cluster", "sums"])
 
     partial = staged.mapInPandas(run, CURVE_SUMS_SCHEMA)
     slot_sums = (
@@ -178,14 +177,15 @@ def load_curves(days: DataFrame, centres: Centres, skip_first: int = 1, skip_las
         .groupBy("set_id", "cluster", "slot")
         .agg(F.sum("v").alias("s"))
     )
-    members = partial.groupBy("set_id", "cluster").agg(F.sum("members").alias("members"))
-    # one entry per slot: the list per (set, cluster) is bounded by the day's width
-    curves = slot_sums.groupBy("set_id", "cluster").agg(F.array_sort(F.collect_list(F.struct("slot", "s"))).alias("_c"))
-    return curves.join(members, ["set_id", "cluster"]).select(
+    # one entry per slot after the member count: the list per (set, cluster) is bounded by the day's width
+    totals = F.transform(F.array_sort(F.collect_list(F.struct("slot", "s"))), lambda e: e["s"])
+    curves = slot_sums.groupBy("set_id", "cluster").agg(totals.alias("_t"))
+    members = F.element_at("_t", 1)
+    return curves.select(
         "set_id",
         "cluster",
-        "members",
-        F.transform("_c", lambda e: e["s"] / F.col("members")).alias("curve"),
+        members.cast("bigint").alias("members"),
+        F.transform(F.slice("_t", 2, F.size("_t") - 1), lambda total: total / members).alias("curve"),
     )
 
 

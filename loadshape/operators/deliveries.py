@@ -49,6 +49,18 @@ def valid_days(profiles: DataFrame, skip_first: int = 1, width: int = SLOTS) ->
     )
 
 
+def valid_day_means(profiles: DataFrame, skip_first: int = 1, width: int = SLOTS) -> DataFrame:
+    """Valid days with their day mean only: sensor, day, day_mean.
+
+    Each delivery is reduced to its mean and whether it is whole before rows are
+    shuffled, so the shuffle moves two numbers a delivery, not its readings.
+    """
+    whole = is_complete("readings", width)
+    sized = profiles.select(*KEYS, "received_at", whole.alias("whole"), F.when(whole, slot_mean("readings", skip_first)).alias("day_mean"))
+    latest = F.max_by(F.struct("whole", "day_mean"), "received_at").alias("_w")
+    return sized.groupBy(*KEYS).agg(latest).where("_w.whole").select(*KEYS, "_w.day_mean")
+
+
 def match_sensor(df: DataFrame, text: str, col: str = "sensor") -> DataFrame:
     """Rows whose sensor id contains ``text`` (case-sensitive substring)."""
     return df.where(F.col(col).contains(text))

@@ -115,15 +115,3 @@ def repeated_folds(train: DataFrame, k: int = 10, repeats: int = 5, seed: int =
         .withColumn("fold", (((F.col("_r") + offset) % F.lit(k)) + 1).cast("int"))
         .drop("_h", "_r")
     )
-
-
-def scale_target(df: DataFrame, scale: float, col: str = "label", out: str = "target") -> DataFrame:
-    """Divide the label by a scale before fitting (1 when the scale is not above 0)."""
-    s = float(scale) if scale and scale > 0 else 1.0
-    return df.withColumn(out, F.col(col) / F.lit(s))
-
-
-def unscale(df: DataFrame, scale: float, col: str = "prediction") -> DataFrame:
-    """Multiply predictions back into original units."""
-    s = float(scale) if scale and scale > 0 else 1.0
-    return df.withColumn(col, F.col(col) * F.lit(s))

@@ -165,9 +165,10 @@ def _block_pair_candidates(pdf: pd.DataFrame) -> pd.DataFrame:
 
     The group holds the days of calendar blocks ``a`` and ``b`` (a <= b) of one
     sensor; each day is compared with the days of the other block (and, when
-    a == b, with the others of its own block). For every day, all candidates
+    a == b, with the others of its own block). For every day, the candidates
     within the relative tolerance of its smallest distance are returned, so the
-    final pick over all block pairs can apply the same tie rule.
+    final pick over all block pairs can apply the same tie rule; of days at exactly
+    the same distance only the earliest, so equal days give one row each.
     """
     a, b = int(pdf["_a"].iloc[0]), int(pdf["_b"].iloc[0])
     pdf = pdf.drop_duplicates(["day"]).sort_values("day").reset_index(drop=True)
@@ -188,7 +189,8 @@ def _block_pair_candidates(pdf: pd.DataFrame) -> pd.DataFrame:
         for i, r in enumerate(rows):
             if not np.isfinite(best[i]):
                 continue
-            for j in np.flatnonzero(d2[i] <= best[i] + abs(best[i]) * NEAREST_REL_TOL):
+            tied = np.flatnonzero(d2[i] <= best[i] + abs(best[i]) * NEAREST_REL_TOL)
+            for j in tied[np.unique(d2[i, tied], return_index=True)[1]]:
                 out_rows["day"].append(days[r])
                 out_rows["cand_day"].append(days[cols[j]])
                 out_rows["distance"].append(float(np.sqrt(d2[i, j])))

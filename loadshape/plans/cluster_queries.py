@@ -120,7 +120,7 @@ def cluster_timeline(
     spark: SparkSession, root: str, out: str | None = None, set_id: int = 101, sensor: str = "DG00000000"
 ) -> DataFrame:
     """Write one sensor's timeline rows ordered by day (headed CSV) and return them as written."""
-    out = out or job_folder(spark, "cluster_timeline", root)
+    out = out or job_folder(spark, "cluster_timeline")
     rows = cluster_timeline_rows(spark, root, set_id, sensor)
     csv_io.write_report_csv(rows, out, order_by=("day",), single_file=True)
     return csv_io.read_headed_csv(spark, out, schema=rows.schema)
@@ -243,7 +243,7 @@ def export_cluster_report_csv(spark: SparkSession, root: str, out: str | None =
 
     Returns the report read back from the written file.
     """
-    out = out or job_folder(spark, "cluster_report_csv", root)
+    out = out or job_folder(spark, "cluster_report_csv")
     report = export_cluster_report(spark, root, set_id)
     csv_io.write_report_csv(report, out, order_by=("sensor", "day"), single_file=True)
     return csv_io.read_headed_csv(spark, out, schema=report.schema)
@@ -324,7 +324,7 @@ def profile_clustering_job(spark: SparkSession, root: str, out: str | None = Non
     headerless line per cluster). Every output is overwritten whole, so a rerun
     leaves one copy. Returns the report as written.
     """
-    out = out or job_folder(spark, "profile_clustering", root)
+    out = out or job_folder(spark, "profile_clustering")
     report, centres = profile_clustering(spark, root, k, max_iter, seed)
     report_path = os.path.join(out, "report")
     report.write.mode("overwrite").parquet(report_path)

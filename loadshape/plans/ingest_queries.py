@@ -82,8 +82,8 @@ def ingest_profile_lines_job(
     largest (file_name, line_no) wins, so ingesting the same files again leaves
     the current profiles unchanged. Returns the current store.
     """
-    store = store or job_folder(spark, "profile_store", root)
-    quarantine = quarantine or job_folder(spark, "upload_quarantine", root)
+    store = store or job_folder(spark, "profile_store")
+    quarantine = quarantine or job_folder(spark, "upload_quarantine")
     parsed = _parsed(spark, root)
     accepted = profile_lines.accepted_profiles(parsed)
     table = KeyedTable(spark, store, ("sensor", "day"))
@@ -133,7 +133,7 @@ def next_day_dataset_job(spark: SparkSession, root: str, out: str | None = None)
     whole so a rerun leaves exactly one copy. Returns the supervised rows read
     back from the written text with an explicit schema.
     """
-    out = out or job_folder(spark, "next_day_dataset", root)
+    out = out or job_folder(spark, "next_day_dataset")
     parsed = _parsed(spark, root)
     profile_lines.quarantined(parsed).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     rows = supervised_rows(spark, root)
@@ -168,7 +168,7 @@ def export_supervised_csv_job(spark: SparkSession, root: str, out: str | None =
     Returns sensor, day and line, taken from the written text (schema given, no
     inference), so every returned row is one that reached the files.
     """
-    out = out or job_folder(spark, "supervised_export", root)
+    out = out or job_folder(spark, "supervised_export")
     export_supervised_csv(spark, root).select("line").write.mode("overwrite").text(out)
     lines = spark.read.schema("value string").text(out)
     parts = F.split(F.col("value"), ", ")
@@ -181,6 +181,6 @@ def export_supervised_csv_job(spark: SparkSession, root: str, out: str | None =
 
 def bad_line_quarantine_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every rejected line with its text and reason to the quarantine table; return its ids and reasons."""
-    out = out or job_folder(spark, "upload_quarantine", root)
+    out = out or job_folder(spark, "upload_quarantine")
     profile_lines.quarantined(_parsed(spark, root)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("line_id", "file_name", "line_no", "reason")

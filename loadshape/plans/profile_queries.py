@@ -25,8 +25,12 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.valid_days(read_profiles(spark, root))
 
 
+def _day_means(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.valid_day_means(read_profiles(spark, root))
+
+
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
-    return labels.next_day_labels(_valid(spark, root))
+    return labels.next_day_labels(_day_means(spark, root))
 
 
 # --- current rows and delivery audits -------------------------------------------------
@@ -57,7 +61,7 @@ def current_profiles_job(spark: SparkSession, root: str, store: str | None = Non
     Among stored versions the row received last wins (then the newest version),
     so an older delivery never replaces a newer one. Returns the table's current view.
     """
-    store = store or job_folder(spark, "current_profiles", root)
+    store = store or job_folder(spark, "current_profiles")
     table = KeyedTable(spark, store, ("sensor", "day"))
     table.upsert_changes(current_profiles(spark, root), order=("received_at", "version"))
     return table.current(order=("received_at", "version")).select(
@@ -170,7 +174,7 @@ FROM valid_days
 
 def sensor_substring_filter(spark: SparkSession, root: str, text: str = "DG0000000") -> DataFrame:
     """Valid days of every sensor whose id contains ``text``, with their day mean."""
-    return deliveries.match_sensor(_valid(spark, root), text).select("sensor", "day", "day_mean")
+    return deliveries.match_sensor(_day_means(spark, root), text).select("sensor", "day", "day_mean")
 
 
 SENSOR_SUBSTRING_FILTER_SQL = f"""
@@ -192,7 +196,7 @@ SELECT sensor, day, readings FROM valid_days WHERE sensor = 'GW00000000'
 
 def sensor_day_index(spark: SparkSession, root: str) -> DataFrame:
     """Each valid day's position among its sensor's valid days, from 0 in date order."""
-    return deliveries.with_row_index(_valid(spark, root).select("sensor", "day"))
+    return deliveries.with_row_index(_day_means(spark, root).select("sensor", "day"))
 
 
 SENSOR_DAY_INDEX_SQL = f"""
@@ -203,7 +207,7 @@ SELECT sensor, day, row_number() OVER (PARTITION BY sensor ORDER BY day) - 1 AS
 
 def first_profile_rows(spark: SparkSession, root: str, n: int = 400) -> DataFrame:
     """The first ``n`` valid days in (sensor, day) order with their day mean."""
-    return deliveries.first_rows(_valid(spark, root).select("sensor", "day", "day_mean"), n)
+    return deliveries.first_rows(_day_means(spark, root).select("sensor", "day", "day_mean"), n)
 
 
 FIRST_PROFILE_ROWS_SQL = f"""
@@ -267,7 +271,7 @@ FROM valid_days GROUP BY 1, 2
 
 def weekday_profile_means(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's mean day mean per ISO weekday (1 = Monday)."""
-    return shapes.weekday_means(_valid(spark, root))
+    return shapes.weekday_means(_day_means(spark, root))
 
 
 WEEKDAY_PROFILE_MEANS_SQL = f"""
@@ -279,7 +283,7 @@ FROM valid_days GROUP BY 1, 2
 
 def missing_days_report(spark: SparkSession, root: str) -> DataFrame:
     """Runs of days without a valid profile inside each sensor's reporting period."""
-    return shapes.missing_day_runs(_valid(spark, root))
+    return shapes.missing_day_runs(_day_means(spark, root))
 
 
 MISSING_DAYS_REPORT_SQL = f"""
@@ -337,7 +341,7 @@ SELECT sensor, day, next_day, day_mean AS today_mean, label FROM labelled
 
 def next_day_labels_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Labels only where the next calendar day is valid too."""
-    return labels.next_calendar_day_labels(_valid(spark, root)).select("sensor", "day", "label")
+    return labels.next_calendar_day_labels(_day_means(spark, root)).select("sensor", "day", "label")
 
 
 NEXT_DAY_LABELS_CALENDAR_SQL = f"""
@@ -389,8 +393,8 @@ def stratified_split_job(spark: SparkSession, root: str, out: str | None = None,
     ``train`` and ``test`` hold sensor, day, stratum, the 144 readings and the
     label, numbered from 1 in (sensor, day) order.
     """
-    out = out or job_folder(spark, "stratified_split", root)
-    strata = labels.quartile_strata(_labelled(spark, root))
+    out = out or job_folder(spark, "stratified_split")
+    strata = labels.quartile_strata(labels.next_day_labels(_valid(spark, root)))
     split = labels.stratified_split(strata, p, seed).persist()
     try:
         cols = ("sensor", "day", "stratum", "readings", "label")
@@ -419,9 +423,9 @@ def late_data_label_changes(spark: SparkSession, root: str, wait_hours: int = 48
     prof = read_profiles(spark, root)
     deadline = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(wait_hours))
     on_time = labels.next_day_labels(
-        deliveries.valid_days(prof.where(F.col("received_at").cast("timestamp_ntz") < deadline))
+        deliveries.valid_day_means(prof.where(F.col("received_at").cast("timestamp_ntz") < deadline))
     ).select("sensor", "day", F.col("label").alias("on_time_label"))
-    final = labels.next_day_labels(deliveries.valid_days(prof)).select(
+    final = labels.next_day_labels(deliveries.valid_day_means(prof)).select(
         "sensor", "day", F.col("label").alias("final_label")
     )
     both = on_time.join(final, ["sensor", "day"], "full_outer")

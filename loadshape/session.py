@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,18 +58,10 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
 
 
-# Version of the layout of kept tables and stream checkpoints. Part of every
-# default job folder, so state written by a library with another layout is
-# never resumed.
-STATE_LAYOUT = 3
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A new output folder for one run of a job whose caller names none.
 
-
-def job_folder(spark: SparkSession, name: str, source: str) -> str:
-    """Default output folder of a job: under the checkpoint root, per job and per source folder.
-
-    The checkpoint root outlives a run, so outputs of the same job over different
-    source folders must not share a folder (keyed tables and stream checkpoints
-    would mix them).
+    Jobs that keep tables or stream checkpoints resume only where the caller names the
+    folder: a folder found by name alone could hold the state of other inputs.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return scratch_path(spark, "loadshape", f"layout{STATE_LAYOUT}", f"{name}-{tag}")
+    return scratch_path(spark, "loadshape", f"{name}-{uuid.uuid4().hex[:12]}")

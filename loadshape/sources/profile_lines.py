@@ -18,6 +18,7 @@ from loadshape import SLOTS
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 HEADER_FIRST_FIELD = "sensor"
+WHITE = " \t\n\x0b\f\r"
 REASONS = ("no_sensor", "bad_date", "ragged", "bad_number")
 
 
@@ -27,7 +28,7 @@ def clean_fields(line: Column) -> Column:
     One empty last field (a trailing separator) is dropped.
     """
     text = F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
-    fields = F.transform(F.split(text, ","), lambda f: F.trim(f))
+    fields = F.transform(F.split(text, ","), lambda f: F.btrim(f, F.lit(WHITE)))
     n = F.size(fields)
     return F.when((n > 1) & (F.element_at(fields, -1) == ""), F.slice(fields, 1, n - 1)).otherwise(fields)
 
@@ -44,7 +45,7 @@ def parse_lines(lines: DataFrame, width: int = SLOTS) -> DataFrame:
     staged = lines.select("line_id", "file_name", "line_no", "line", fields.alias("_f"))
     f = F.col("_f")
     first = F.element_at(f, 1)
-    blank = (F.size(f) == 1) & (first == "")
+    blank = F.btrim(F.regexp_replace("line", "^\ufeff", ""), F.lit(WHITE)) == ""
     header = first == HEADER_FIRST_FIELD
     date_text = F.when(F.size(f) >= 2, F.element_at(f, 2))
     day = F.when(date_text.rlike(ISO_DATE), F.try_to_date(date_text, "yyyy-MM-dd"))
@@ -101,7 +102,7 @@ def drop_header_lines(lines: DataFrame, header: str | None = None, col: str = "v
     text = F.regexp_replace(F.regexp_replace(F.col(col), "\r$", ""), "^\ufeff", "")
     if header is not None:
         return lines.where(text != F.lit(header))
-    return lines.where(F.element_at(F.transform(F.split(text, ","), lambda f: F.trim(f)), 1) != HEADER_FIRST_FIELD)
+    return lines.where(F.element_at(F.transform(F.split(text, ","), lambda f: F.btrim(f, F.lit(WHITE))), 1) != HEADER_FIRST_FIELD)
 
 
 def read_profile_text(spark, path: str, width: int = SLOTS) -> DataFrame:

@@ -89,12 +89,17 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType
     """Read one table of ``root`` as a file stream.
 
     The stream watches the folder and picks the table's files by name, so a table
-    stored as a single file and one stored as a folder of parts both work.
+    stored as a single file and one stored as a folder of parts both work, under any
+    URI that Spark reads. A missing table is an error.
     """
     path = table_path(root, name)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path):
+        raise FileNotFoundError(path)
+    if files.getFileStatus(hadoop_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
