@@ -33,6 +33,8 @@ BANDS, BAND_ROWS = 48, 8
 #: Shingles that one task compares exactly; bounds its memory and time.
 TASK_SHINGLES = 1_000_000
 SLICE_BYTES = 4 << 20
+#: Darts thrown at once; bounds the memory of a task.
+DARTS_AT_ONCE = 400_000
 FRACTION_BITS = 50
 
 #: How likely 0, 1, 2, ... or fewer darts hit a region of area one (Poisson).
@@ -61,10 +63,10 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         later = np.minimum(place + step, len(flat) - 1)
         shingle = _mixed(shingle + np.where(place + step < end, flat[later], np.uint64(0)) + np.uint64(step))
     begins = (place == start) | (place + SHINGLE_WORDS <= end)
-    bits = np.uint64(64 - max(1, len(texts)).bit_length())
-    keys = np.unique(owner[begins].astype(np.uint64) << bits | shingle[begins] >> (np.uint64(64) - bits))
-    owners = keys >> bits
-    return _mixed(keys & ((np.uint64(1) << bits) - np.uint64(1)) & np.uint64(0xFFFFFFFFFFFF)), np.searchsorted(owners, np.arange(len(texts) + 1))
+    # the text's number and 48 bits of the hash share one key; text_slices hands over far fewer than 2**16 texts
+    keys = np.unique(owner[begins].astype(np.uint64) << np.uint64(48) | shingle[begins] >> np.uint64(16))
+    starts = np.searchsorted(keys >> np.uint64(48), np.arange(len(texts) + 1))
+    return _mixed(keys & np.uint64(0xFFFFFFFFFFFF)), starts
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -77,9 +79,12 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, starts: np.ndarra
     none = np.uint64(2**64 - 1)
     signatures = np.full((len(starts) - 1, size), none)
     total = np.diff(np.concatenate([[0.0], np.cumsum(weights)])[starts])
-    todo, reach = np.flatnonzero(total > 0), size * (math.log(size) + 3)
-    while len(todo):
-        limit = reach / total[todo]
+    reach = np.full(len(total), size * (math.log(size) + 3))
+    waiting = np.flatnonzero(total > 0)
+    while len(waiting):
+        effort = np.cumsum(total[waiting] + reach[waiting])
+        todo, waiting = np.split(waiting, [max(1, int(np.searchsorted(effort, DARTS_AT_ONCE)))])
+        limit = reach[todo] / total[todo]
         sizes = np.diff(starts)[todo]
         row = np.repeat(np.arange(len(todo)), sizes)
         item = np.repeat(starts[todo] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
@@ -102,7 +107,9 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, starts: np.ndarra
         found = np.full(len(todo) * size, none)
         np.minimum.at(found, mine[hit] * size + coordinate[hit].astype(np.int64), order[hit])
         signatures[todo] = found.reshape(len(todo), size)
-        todo, reach = todo[(signatures[todo] == none).any(axis=1)], 2 * reach
+        again = todo[(signatures[todo] == none).any(axis=1)]
+        reach[again] *= 2
+        waiting = np.concatenate([waiting, again])
     return signatures
 
 

@@ -16,17 +16,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
+SLICE_ROWS = 20_000
 
 
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices holding about ``max_bytes`` of text (one row at least)."""
+    """Cut batches into slices of about ``max_bytes`` of text and ``SLICE_ROWS`` rows at most (one row at least)."""
     for batch in batches:
         if not batch.num_rows:
             continue
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(lengths, dtype=np.int64) // max_bytes
+        group = np.cumsum(lengths, dtype=np.int64) // max_bytes + np.arange(batch.num_rows) // SLICE_ROWS
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             yield batch.slice(start, end - start)
