@@ -131,5 +131,9 @@ def assess(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return assess(docs).where("kept").select("document.*")
+    """The documents that pass, with their own columns.
+
+    Each kept document is unpacked from a list of one. A plain filter would be pushed below the measures
+    and have Spark compute them once for every place that its condition names them.
+    """
+    return assess(docs).select(F.inline(F.when(F.col("kept"), F.array("document"))))
