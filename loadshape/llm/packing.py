@@ -31,6 +31,8 @@ CAPACITY = 4096
 END_TOKEN = 1
 #: Pieces packed together in one task; bounds its memory.
 GROUP_PIECES = 50_000
+#: Exchanges in a row that may save nothing before the packing counts as final.
+PATIENCE = 3
 #: Distinct words whose token ids a worker remembers from batch to batch.
 REMEMBERED = 600_000
 
@@ -200,7 +202,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     for row in waiting.groupBy("length").count().collect():  # one row for each length up to the capacity
         counts[row["length"]] = row["count"]
     left, bound = int(counts.sum()), least_sequences(counts, capacity)
-    final, closed, before, round_no = [], 0, None, 0
+    final, closed, before, before_pieces, round_no, misses = [], 0, None, left, 0, 0
     while True:
         groups = max(1, -(-left // group_pieces))
         placed = _pack_groups(waiting, groups, round_no, capacity).checkpoint()
@@ -209,6 +211,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
             F.count_if(first), F.count_if(first & F.col("released")), F.count_if("released")
         ).first()
         if before is not None and sequences >= before:  # the exchange saved nothing: the former places stand
+            misses, round_no = misses + 1, round_no + 1
+            if groups > 1 and misses < PATIENCE:
+                left = before_pieces
+                continue
             final.append(waiting)
             break
         if groups == 1 or not released or closed + sequences <= bound:
@@ -216,5 +222,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
             break
         final.append(placed.where(~F.col("released")))
         closed, before = closed + sequences - released, released
-        waiting, round_no = placed.where("released"), round_no + 1
+        waiting, round_no, misses, before_pieces = placed.where("released"), round_no + 1, 0, left
     return reduce(DataFrame.unionAll, final).drop("released")
