@@ -10,6 +10,7 @@ stand for. Blocks are searched independently and the best of all blocks win.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROJECTIONS = 128
-#: Radii of unit vectors: the first, how each next one grows, and the greatest distance there is.
-FIRST_RADIUS, GROWTH, LAST_RADIUS = 0.25, 1.15, 2.0
+#: The radii that windows stand for, up to the greatest distance between unit vectors.
+RADII = [0.25 * 1.15**step for step in range(15)]
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024
 
 #: A vector at distance R collides in a window of half-width R with the probability that a normal variable is
@@ -44,32 +45,38 @@ class SortedProjections:
         self.order = np.argsort(projected, axis=0).T.copy()
         self.sorted = np.take_along_axis(projected.T, self.order, axis=1)
 
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the ``k`` vectors found nearest, the query's own left out; ties go to the smaller id."""
-        norm = np.sqrt((query * query).sum())
-        centre = (query / norm) @ self.axes
-        collisions = np.zeros(len(self.ids), np.int64)
-        waiting = self.ids != query_id
-        low = high = np.array([np.searchsorted(values, c) for values, c in zip(self.sorted, centre)])
-        found, cosines, radius = np.zeros(0, np.int64), np.zeros(0), FIRST_RADIUS
-        while waiting.any():
-            last = radius >= LAST_RADIUS
-            if last:
-                new = np.flatnonzero(waiting)
-            else:
-                wider = [np.searchsorted(v, (c - radius, c + radius)) for v, c in zip(self.sorted, centre)]
-                parts = [p for o, a, b, (x, y) in zip(self.order, low, high, wider) for p in (o[x:a], o[b:y])]
-                collisions += np.bincount(np.concatenate(parts), minlength=len(collisions))
-                low, high = np.array(wider).T
-                new = np.flatnonzero(waiting & (collisions >= THRESHOLD))
-            waiting[new] = False
-            found = np.concatenate([found, new])
-            cosines = np.concatenate([cosines, (self.vectors[new] * query).sum(axis=1) / (self.norms[new] * norm)])
-            if last or np.count_nonzero(cosines >= 1 - radius * radius / 2) >= k:
-                break
-            radius *= GROWTH
-        best = np.lexsort((self.ids[found], -cosines))[:k]
-        return self.ids[found[best]], cosines[best]
+    def nearest(self, query_ids: list[int], queries: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
+        """(query, id, cosine) of the ``k`` vectors found nearest to each query, its own left out; ties go to the smaller id."""
+        norms = np.sqrt((queries * queries).sum(axis=1))
+        centres = (queries / norms[:, None]) @ self.axes
+        windows: list[np.ndarray] = []
+        for number, (query_id, query, norm) in enumerate(zip(query_ids, queries, norms)):
+            collisions = np.zeros(len(self.ids), np.int64)
+            waiting = self.ids != query_id
+            found, cosines = np.zeros(0, np.int64), np.zeros(0)
+            for step, radius in enumerate([*RADII, None]):
+                if radius is None:  # the windows hold everything
+                    new = np.flatnonzero(waiting)
+                else:
+                    if step == len(windows):
+                        windows.append(self._windows(centres, radius))
+                    wide = windows[step][number].tolist()
+                    inner = windows[step - 1][number].tolist() if step else [(low, low) for low, _ in wide]
+                    parts = [p for o, (x, y), (a, b) in zip(self.order, wide, inner) for p in (o[x:a], o[b:y])]
+                    collisions += np.bincount(np.concatenate(parts), minlength=len(collisions))
+                    new = np.flatnonzero(waiting & (collisions >= THRESHOLD))
+                waiting[new] = False
+                found = np.concatenate([found, new])
+                cosines = np.concatenate([cosines, (self.vectors[new] * query).sum(axis=1) / (self.norms[new] * norm)])
+                if not waiting.any() or radius and np.count_nonzero(cosines >= 1 - radius * radius / 2) >= k:
+                    break
+            for best in np.lexsort((self.ids[found], -cosines))[:k]:
+                yield query_id, int(self.ids[found[best]]), float(cosines[best])
+
+    def _windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """For every query and projection, the range of the sorted array within ``radius`` of the query."""
+        ends = [np.searchsorted(v, np.stack([c - radius, c + radius], axis=1)) for v, c in zip(self.sorted, centres.T)]
+        return np.stack(ends, axis=1).astype(np.int32)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -97,8 +104,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         out = []
         if len(block) and len(queries):
             index = SortedProjections(block.column("vec_id").to_numpy(), matrix(block))
-            for query_id, query in zip(queries.column("vec_id").to_pylist(), matrix(queries)):
-                out += [(query_id, int(i), float(s)) for i, s in zip(*index.nearest(query_id, query, k))]
+            out += index.nearest(queries.column("vec_id").to_pylist(), matrix(queries), k)
         kinds = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else ((), (), ()), kinds.values())], names=list(kinds))
 
