@@ -7,6 +7,9 @@ relaxed by position: an edge extends the encoding that ends at its start if its
 encoding's last piece. Under byte-pair merging two pieces may be neighbours exactly if merging their joined text gives the two
 back, and a text's encoding is the one chain of such neighbours, so each position is reached by one edge.
 
+Where no occurrence of any piece reaches across a position, every encoding has a boundary there. Edges are therefore
+numbered by their distance from the last such position, and all edges of one distance are relaxed together.
+
 Characters outside the vocabulary become byte pieces. Null and empty texts have no pieces.
 """
 
@@ -24,9 +27,11 @@ from loadshape.llm.token_counts import cut_at_spaces
 
 SPACE = "▁"
 #: Bytes of text whose suffixes are sorted at once.
-BUFFER_BYTES = 256 << 10
-REMEMBERED = 300_000
-REMEMBERED_PAIRS = 1_000_000
+BUFFER_BYTES = 512 << 10
+#: Distinct stretches whose pieces a worker remembers from batch to batch.
+REMEMBERED = 600_000
+#: Places for remembered pairs of pieces; a pair whose place is taken replaces the older one.
+PAIR_PLACES = 4_000_037
 SLICE_BYTES = 4 << 20
 NORMAL, BYTE = 1, 6
 
@@ -43,7 +48,7 @@ class PieceMatcher:
         kinds = [piece.type for piece in parsed.pieces]
         self.scores = {p.piece: p.score for p in parsed.pieces if p.type == NORMAL}
         self.id_of = {p.piece: i for i, p in enumerate(parsed.pieces) if p.type == NORMAL}
-        self.byte_ids = [i for i, kind in enumerate(kinds) if kind == BYTE]
+        self.byte_ids = np.array([i for i, kind in enumerate(kinds) if kind == BYTE])
         self.text_of = [p.piece for p in parsed.pieces]
         self.bytes_of = np.array([p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in parsed.pieces], object)
         for value, i in enumerate(self.byte_ids):
@@ -54,30 +59,66 @@ class PieceMatcher:
         self.lengths = np.array([len(n) for n in names])
         self.first = np.array(names, f"S{self.width}")
         self.last = np.array([n.ljust(self.width, b"\xff") for n in names], f"S{self.width}")
-        self.known: dict[str, np.ndarray] = {"": np.array([self.id_of[SPACE]], np.int32)}
-        self.pairs: dict[int, bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """``text`` after byte-pair merging: the best-scored neighbours join first, the leftmost among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = int(np.argmax(scores)) if len(scores) > 8 else scores.index(max(scores))
-            if scores[best] == -np.inf:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+        self.known: dict[str, bytes] = {}
+        self.merges_of: dict[int, list[tuple[float, str, str]]] = {}
+        self.pairs = np.full(PAIR_PLACES, -1, np.int64)
+
+    def _merges(self, piece: int) -> list[tuple[float, str, str]]:
+        """Byte-pair merging of a piece's text, step by step: the score of the next merge, and the first and last part before it.
+
+        The best-scored neighbours join first, the leftmost among equals. The last step has no next merge.
+        """
+        if piece not in self.merges_of:
+            parts, steps = list(self.text_of[piece]), []
+            while True:
+                scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                best = max(scores, default=-np.inf)
+                steps.append((best, parts[0], parts[-1]))
+                if best == -np.inf:
+                    break
+                at = scores.index(best)
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.merges_of[piece] = steps
+        return self.merges_of[piece]
 
     def _may_follow(self, before: int, piece: int) -> bool:
-        """Whether two pieces can be neighbours; ``before`` is -1 at the start and after byte pieces."""
-        key = (before + 1) * len(self.text_of) + piece
-        if key not in self.pairs:
-            pair = [self.text_of[i] for i in (before, piece) if i >= 0]
-            self.pairs[key] = self.merged("".join(pair)) == pair
-        return self.pairs[key]
+        """Whether merging the joined text of two pieces gives the two back; ``before`` is -1 where a text begins.
+
+        Both pieces merge side by side until a merge across their border is the best one left.
+        """
+        right = self._merges(piece)
+        if right[-1][1] != self.text_of[piece]:
+            return False
+        if before < 0:
+            return True
+        left = self._merges(before)
+        i = j = 0
+        while True:
+            (left_score, _, a), (right_score, b, _) = left[i], right[j]
+            across = self.scores.get(a + b, -np.inf)
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -np.inf:
+                return True
+            if left_score >= right_score:
+                i += 1
+            else:
+                j += 1
+
+    def _may_follow_each(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        pair = (before + 1) * len(self.text_of) + piece
+        place = pair % PAIR_PLACES
+        found = self.pairs[place]
+        new = np.flatnonzero(found >> 1 != pair)
+        if len(new):
+            distinct, which = np.unique(pair[new], return_inverse=True)
+            answers = [self._may_follow(p // len(self.text_of) - 1, p % len(self.text_of)) for p in distinct.tolist()]
+            found[new] = (distinct * 2 + answers)[which]
+            self.pairs[place[new]] = found[new]
+        return (found & 1).astype(bool)
 
     def _edges(self, buffer: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece of every occurrence of every piece, by end and then start."""
+        """Start, end and piece of every occurrence of every piece."""
         padded = np.frombuffer(buffer + b"\xff" * self.width, np.uint8)
         windows = np.lib.stride_tricks.sliding_window_view(padded, self.width)[: len(buffer)]
         suffixes = np.ascontiguousarray(windows).view(f"S{self.width}").ravel()
@@ -87,58 +128,66 @@ class PieceMatcher:
         count = high - low
         piece = np.repeat(np.arange(len(self.ids)), count)
         start = order[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[piece]]
-        end = start + self.lengths[piece]
-        by_position = np.lexsort((start, end))
-        return start[by_position], end[by_position], self.ids[piece[by_position]]
+        return start, start + self.lengths[piece], self.ids[piece]
 
     def _match(self, stretches: list[str]) -> None:
-        """Encode stretches that hold no space but the one before them."""
-        coded = [(SPACE + s).encode() for s in stretches]
+        """Encode stretches, less the space before each, and remember their pieces."""
+        coded = [(SPACE + s.replace(" ", SPACE)).encode() for s in stretches]
         buffer = b"\xff".join(coded) + b"\xff"
+        places = np.arange(len(buffer) + 1)
         begins = np.cumsum([0, *(len(c) + 1 for c in coded)])
-        fresh = np.zeros(len(buffer) + 1, bool)
-        fresh[begins] = True
-        came_from, last = np.full(len(buffer) + 1, -1), np.full(len(buffer) + 1, -2)
-        last[begins] = -1
         starts, ends, pieces = self._edges(buffer)
-        covered = np.zeros(len(buffer) + 1, bool)
+
+        reaching = np.bincount(starts + 1, minlength=len(places)) - np.bincount(ends, minlength=len(places))
+        border = np.cumsum(reaching) == 0
+        distance = ends - np.maximum.accumulate(np.where(border, places, 0))[starts]
+        distance = distance.astype(np.min_scalar_type(distance.max(initial=0)))  # narrow numbers sort faster
+        order = np.argsort(distance, kind="stable")
+        starts, ends, pieces = starts[order], ends[order], pieces[order]
+        steps = np.flatnonzero(np.diff(distance[order].astype(np.int64), prepend=-1)).tolist()
+
+        last, came_from = np.full(len(places), -1), places.copy()
+        for low, high in zip(steps, [*steps[1:], len(starts)]):
+            start, end, piece = starts[low:high], ends[low:high], pieces[low:high]
+            fresh = border[start]
+            before = np.where(fresh, -1, last[start])
+            reached = np.flatnonzero(fresh | (before >= 0))
+            kept = reached[self._may_follow_each(before[reached], piece[reached])]
+            last[end[kept]], came_from[end[kept]] = piece[kept], start[kept]
+
         characters = np.frombuffer(buffer, np.uint8)
         heads = np.flatnonzero((characters & 0xC0) != 0x80)
-        size = np.diff(np.append(heads, len(buffer)))
-        spans = np.full(len(buffer) + 1, 0)
-        spans[heads] = size
-        covered[starts[spans[starts] == ends - starts]] = True
-        unknown = heads[~covered[heads] & (characters[heads] != 0xFF)]
-        starts = np.concatenate([starts, unknown])
-        ends = np.concatenate([ends, unknown + spans[unknown]])
-        pieces = np.concatenate([pieces, np.full(len(unknown), -1)])
-        if len(unknown):
-            by_position = np.lexsort((starts, ends))
-            starts, ends, pieces = starts[by_position], ends[by_position], pieces[by_position]
-        came_from, last, may_follow = came_from.tolist(), last.tolist(), self._may_follow
-        for start, end, piece in zip(starts.tolist(), ends.tolist(), pieces.tolist()):
-            if last[start] != -2 and last[end] == -2 and (piece == -1 or may_follow(last[start], piece)):
-                last[end], came_from[end] = piece, start
-        for stretch, begin, code in zip(stretches, begins.tolist(), coded):
-            ids, at = [], begin + len(code)
-            while at > begin:
-                before = came_from[at]
-                ids += [last[at]] if last[at] >= 0 else [self.byte_ids[b] for b in reversed(buffer[before:at])]
-                at = before
-            self.known[stretch] = np.array(ids[::-1], np.int32)
-
-    def encode(self, stretches: list[str]) -> list[np.ndarray]:
-        """The piece ids of each stretch (without its leading space)."""
+        after = np.append(heads[1:], len(buffer))
+        unknown = (last[after] < 0) & border[heads] & border[after] & (characters[heads] != 0xFF)
+        came_from[after[unknown]] = heads[unknown]
+
+        # All positions on the way back from the stretches' ends, by jumps that double in length.
+        passed = np.zeros(len(places), bool)
+        passed[begins[1:] - 1] = True
+        jump = came_from.copy()
+        while True:
+            passed[jump[passed]] = True
+            further = jump[jump]
+            if np.array_equal(further, jump):
+                break
+            jump = further
+        passed[begins] = False
+        path = np.flatnonzero(passed)
+        size = np.where(last[path] >= 0, 1, path - came_from[path])
+        ids = np.repeat(last[path], size)
+        offset = np.arange(len(ids)) - np.repeat(np.cumsum(size) - size, size)
+        in_bytes = ids < 0
+        ids[in_bytes] = self.byte_ids[characters[(np.repeat(came_from[path], size) + offset)[in_bytes]]]
+        cuts = (4 * np.concatenate([[0], np.cumsum(size)])[np.searchsorted(path, begins)]).tolist()
+        flat = ids.astype(np.int32).tobytes()
+        self.known.update((s, flat[low:high]) for s, low, high in zip(stretches, cuts, cuts[1:]))
+
+    def encode(self, stretches: list[str]) -> list[bytes]:
+        """The piece ids (32-bit integers) of each stretch (without its leading space)."""
         if len(self.known) > REMEMBERED:
-            self.known = {"": self.known[""]}
-        if len(self.pairs) > REMEMBERED_PAIRS:
-            self.pairs.clear()
+            self.known.clear()
         some, size = [], 0
         for stretch in dict.fromkeys(s for s in stretches if s not in self.known):
-            if stretch.startswith(" "):  # runs of spaces tie in score, so their merges depend on the whole run
-                run = SPACE * (1 + len(stretch) - len(stretch.lstrip(" ")))
-                self.known[stretch] = self._encode_after_spaces(run, stretch.lstrip(" "))
-                continue
             some.append(stretch)
             size += len(stretch.encode()) + 4
             if size > BUFFER_BYTES:
@@ -148,12 +197,6 @@ class PieceMatcher:
             self._match(some)
         return [self.known[s] for s in stretches]
 
-    def _encode_after_spaces(self, run: str, rest: str) -> np.ndarray:
-        ids = []
-        for part in self.merged(run + rest):
-            ids += [self.id_of[part]] if part in self.id_of else [self.byte_ids[b] for b in part.encode()]
-        return np.array(ids, np.int32)
-
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, less the space that encoding puts first."""
         return b"".join(self.bytes_of[ids])[1:].decode("utf-8", "replace")
@@ -179,8 +222,8 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             words = number_words(cut_at_spaces(texts_of(batch)))
             ids = matcher.encode(words.distinct.to_pylist())
-            sizes = np.array([len(i) for i in ids], np.int64)
-            flat = np.concatenate([ids[c] for c in words.code]) if len(words.code) else np.zeros(0, np.int32)
+            sizes = np.array([len(i) // 4 for i in ids], np.int64)
+            flat = np.frombuffer(b"".join([ids[c] for c in words.code.tolist()]), np.int32)
             ends = np.concatenate([[0], np.cumsum(sizes[words.code])])[words.starts]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), lists], names=["doc_id", "ids"])

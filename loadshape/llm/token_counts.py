@@ -50,7 +50,11 @@ class StretchCounter:
 
 
 def cut_at_spaces(texts: pa.Array) -> pa.ListArray:
-    """Each text's stretches, less their leading space; an empty text has none."""
+    """Each text's stretches, less their leading space; an empty text has none.
+
+    SentencePiece writes spaces as U+2581, so that character in a text counts as a space.
+    """
+    texts = pc.replace_substring(texts, "▁", " ")
     lists = pc.split_pattern(texts, " ")
     runs = pc.or_(pc.match_substring(texts, "  "), pc.or_(pc.starts_with(texts, " "), pc.ends_with(texts, " ")))
     odd = pc.or_(runs, pc.equal(texts, ""))

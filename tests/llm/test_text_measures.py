@@ -1,6 +1,7 @@
 """Quality rules, token counts and piece encoding against plain Python and the tokenizer library."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -75,3 +76,19 @@ def test_token_counts_and_pieces_equal_the_library(docs, model):
     encoded = piece_matching.encode(docs, model)
     assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(t or "") for i, t in enumerate(TEXTS)}
     assert {r.doc_id: r.text for r in piece_matching.decode(encoded, model).collect()} == {i: t or "" for i, t in enumerate(TEXTS)}
+
+
+def test_pieces_and_counts_of_random_mixtures_equal_the_library(spark, model):
+    # Made-up mixtures: space runs, the space mark itself, repeated characters, bytes outside the vocabulary.
+    rng = random.Random(1)
+    parts = ["a", "e", "t", "h", " ", "  ", "    ", "the", "ing", "日", "é", "\U0001f600", "\n", "0", "--", "=", "▁"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(2000)]
+    texts += [c * n + end for n in range(1, 70) for c, end in ((" ", "x"), ("=", ""), ("a", " "))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = sentencepiece.SentencePieceProcessor(model_file=model).encode(texts)
+    encoded = piece_matching.encode(docs, model)
+    assert {r.doc_id: r.ids for r in encoded.collect()} == dict(enumerate(want))
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, model).collect()} == dict(enumerate(map(len, want)))
+    assert {r.doc_id: r.text for r in piece_matching.decode(encoded, model).collect()} == {
+        i: t.replace("▁", " ") for i, t in enumerate(texts)
+    }
