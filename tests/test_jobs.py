@@ -20,6 +20,11 @@ def test_tuning_laws_and_refit(spark, sf0001, scratch):
     preds = spark.read.parquet(os.path.join(out, "predictions")).toPandas()
     assert len(preds) == profile_queries.next_day_labels(spark, sf0001).count()
     assert set(preds.split) == {"train", "test"} and np.isfinite(preds.prediction).all()
+    errors = spark.read.parquet(os.path.join(out, "errors")).toPandas().set_index("split")
+    for name, rows in preds.groupby("split"):
+        off = rows.prediction - rows.label
+        assert errors.n[name] == len(rows)
+        assert np.allclose([errors.rmse[name], errors.mae[name]], [np.sqrt((off**2).mean()), off.abs().mean()])
 
 
 def test_network_fit_is_repeatable_and_beats_the_mean(spark, sf0001):
