@@ -71,3 +71,8 @@ def number_text(c: Column | str) -> Column:
         .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
     )
     return F.when(s.contains("E"), F.concat(sign, plain)).otherwise(s)
+
+
+def split_label(values: Column | str) -> tuple[Column, Column]:
+    """The features and the label of an array whose last value is the label."""
+    return slice_slots(values, 0, 1), F.element_at(_col(values), -1)

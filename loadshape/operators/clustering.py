@@ -232,19 +232,7 @@ def level_of(centre: Sequence[float]) -> float:
     return total / (len(centre) + 1)
 
 
-def to_features(df: DataFrame, col: str = "readings", label_last: bool = False, skip_first: int = 0, skip_last: int = 0) -> DataFrame:
-    """A dense ``features`` vector from an array column, for ``pyspark.ml`` estimators.
-
-    With ``label_last`` the array's last element becomes ``label`` and is left out
-    of the features.
-    """
-    arr = F.col(col)
-    if label_last:
-        df = df.withColumn("label", F.element_at(arr, -1)).withColumn(col, F.slice(arr, 1, F.size(arr) - 1))
-    return df.withColumn("features", array_to_vector(slice_slots(col, skip_first, skip_last)))
-
-
-def label_profiles(days: DataFrame, assignments: DataFrame, set_id: int | None = None) -> DataFrame:
-    """Attach stored cluster labels to days by (sensor, day), optionally for one set."""
-    a = assignments if set_id is None else assignments.where(F.col("set_id") == set_id)
-    return days.join(a.select("sensor", "day", "set_id", "cluster"), ["sensor", "day"], "inner")
+def distance_bands(assigned: DataFrame, width: float) -> DataFrame:
+    """Days per (set_id, cluster, band); band b holds distances from b to below b + 1 times ``width``."""
+    band = F.floor(F.sqrt("sq_dist") / width).cast("int")
+    return assigned.groupBy("set_id", "cluster", band.alias("band")).agg(F.count(F.lit(1)).alias("days"))

@@ -65,6 +65,7 @@ QUERIES: dict[str, Query] = {
     "assign_clusters": cq.assign_clusters,
     "clustering_cost": cq.clustering_cost,
     "centroid_levels": cq.centroid_levels,
+    "cluster_distance_bands": cq.cluster_distance_bands,
     "cluster_overview": cq.cluster_overview,
     "cluster_timeline": cq.cluster_timeline,
     "cluster_load_curves": cq.cluster_load_curves,
@@ -82,16 +83,22 @@ QUERIES: dict[str, Query] = {
     "forest_feature_usage": tq.forest_feature_usage,
     "forest_predict": tq.forest_predict,
     "forest_fit_predict": tq.forest_fit_predict,
+    "forest_node_walk": tq.forest_node_walk,
+    "next_day_forecast_job": tq.next_day_forecast_job,
+    "rolling_backtest_job": tq.rolling_backtest_job,
     "forest_compare_job": mq.forest_compare_job,
     "mlp_predict": mq.mlp_predict,
     "mlp_fit_predict": mq.mlp_fit_predict,
     "mlp_tuning": mq.mlp_tuning,
     "mlp_tuning_job": mq.mlp_tuning_job,
+    "model_bakeoff_job": mq.model_bakeoff_job,
     # uploads and hand-off files
     "ingest_profile_lines": iq.ingest_profile_lines_job,
     "bad_line_quarantine": iq.bad_line_quarantine_job,
     "next_day_dataset_job": iq.next_day_dataset_job,
     "export_supervised_csv": iq.export_supervised_csv_job,
+    "import_supervised_csv": iq.import_supervised_csv,
+    "load_upload_folder": iq.load_upload_folder,
     # streams
     "incremental_profile_merge": sq.incremental_profile_merge,
     "streaming_next_day_labels": sq.streaming_next_day_labels,

@@ -76,6 +76,19 @@ SELECT set_id, count(*) AS days, sum(sq_dist) AS wssse FROM assigned GROUP BY se
 """
 
 
+def cluster_distance_bands(spark: SparkSession, root: str, width: float = 50.0) -> DataFrame:
+    """How tight each stored cluster is: its days counted by bands of distance to the centre."""
+    centres = clustering.load_centres(read_centroids(spark, root))
+    return clustering.distance_bands(clustering.assign(_valid(spark, root), centres), width)
+
+
+CLUSTER_DISTANCE_BANDS_SQL = f"""
+WITH {ASSIGNMENTS_CTE.strip()}
+SELECT set_id, cluster, CAST(floor(sqrt(sq_dist) / 50) AS INTEGER) AS band, count(*) AS days
+FROM assigned GROUP BY ALL
+"""
+
+
 def centroid_levels(spark: SparkSession, root: str) -> DataFrame:
     """Each stored centroid's reported level (sum / 143) and plain mean."""
     return clustering.centre_levels(read_centroids(spark, root))

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadshape.functions import number_text, slot_mean
+from loadshape.functions import number_text, slot_mean, split_label
 from loadshape.operators import labels
-from loadshape.sources import profile_lines
+from loadshape.sources import csv_io, profile_lines
 from loadshape.sources.keyed_table import KeyedTable
 from loadshape.session import job_folder
 from loadshape.sources.tables import read_profile_lines
@@ -184,3 +184,40 @@ def bad_line_quarantine_job(spark: SparkSession, root: str, out: str | None = No
     out = out or job_folder(spark, "upload_quarantine")
     profile_lines.quarantined(_parsed(spark, root)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("line_id", "file_name", "line_no", "reason")
+
+
+def load_upload_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load a folder of uploaded text files; returns one receipt per file.
+
+    One pass over the text writes every line under ``out`` by outcome: ``outcome=profile`` holds
+    the typed daily profiles, ``outcome=quarantine`` the rejected lines with file, text and reason,
+    ``outcome=skipped`` blank and header lines. A receipt counts the file's valid and rejected lines
+    (repeats each time) and, over its valid lines, sensors and first and last day. Lines are
+    counted per (file, sensor) first, so one huge file is spread over many tasks.
+    """
+    out = out or job_folder(spark, "upload_folder")
+    parsed = profile_lines.read_profile_text(spark, folder, keep_skipped=True)
+    outcome = F.when(F.col("reason").isNull(), "profile").when(F.col("reason") == "skipped", "skipped").otherwise("quarantine")
+    parsed.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    valid = F.col("outcome") == "profile"
+    per_sensor = spark.read.parquet(out).groupBy("file_name", F.when(valid, F.col("sensor")).alias("sensor")).agg(
+        F.count_if(valid).alias("valid"),
+        F.count_if(F.col("outcome") == "quarantine").alias("rejected"),
+        F.min(F.when(valid, F.col("day"))).alias("first"),
+        F.max(F.when(valid, F.col("day"))).alias("last"),
+    )
+    return per_sensor.groupBy("file_name").agg(
+        F.sum("valid").alias("valid_lines"),
+        F.sum("rejected").alias("rejected_lines"),
+        F.count("sensor").alias("sensors"),
+        F.min("first").alias("first_day"),
+        F.max("last").alias("last_day"),
+    )
+
+
+def import_supervised_csv(spark: SparkSession, folder: str, width: int = 144) -> DataFrame:
+    """Read hand-off files of labelled days back as sensor, day, features and label, ready for training."""
+    numbers = [f"v{i}" for i in range(width + 1)]
+    rows = csv_io.read_plain_csv(spark, folder, "sensor string, day date, " + ", ".join(f"{v} double" for v in numbers))
+    features, label = split_label(F.array(*numbers))
+    return rows.select("sensor", "day", features.alias("features"), label.alias("label"))

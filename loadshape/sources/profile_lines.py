@@ -33,13 +33,14 @@ def clean_fields(line: Column) -> Column:
     return F.when((n > 1) & (F.element_at(fields, -1) == ""), F.slice(fields, 1, n - 1)).otherwise(fields)
 
 
-def parse_lines(lines: DataFrame, width: int = SLOTS) -> DataFrame:
+def parse_lines(lines: DataFrame, width: int = SLOTS, keep_skipped: bool = False) -> DataFrame:
     """Classify every non-blank, non-header line.
 
     Output: line_id, file_name, line_no, line, sensor, day, readings, reason;
     ``reason`` is null for a valid line, else the first failing check among
     'no_sensor', 'bad_date', 'ragged' and 'bad_number'. Blank and header lines are
-    dropped here, being neither data nor errors.
+    dropped here, being neither data nor errors; ``keep_skipped`` keeps them, with
+    the reason 'skipped'.
     """
     fields = clean_fields(F.col("line"))
     staged = lines.select("line_id", "file_name", "line_no", "line", fields.alias("_f"))
@@ -47,6 +48,7 @@ def parse_lines(lines: DataFrame, width: int = SLOTS) -> DataFrame:
     first = F.element_at(f, 1)
     blank = F.btrim(F.regexp_replace("line", "^\ufeff", ""), F.lit(WHITE)) == ""
     header = first == HEADER_FIRST_FIELD
+    skipped = F.coalesce(blank | header, F.lit(True))
     date_text = F.when(F.size(f) >= 2, F.element_at(f, 2))
     day = F.when(date_text.rlike(ISO_DATE), F.try_to_date(date_text, "yyyy-MM-dd"))
     raw = F.when(F.size(f) > 2, F.slice(f, 3, F.size(f) - 2)).otherwise(F.array().cast("array<string>"))
@@ -54,12 +56,13 @@ def parse_lines(lines: DataFrame, width: int = SLOTS) -> DataFrame:
     number = PLAIN_NUMBER.strip("^$")
     all_numbers = F.array_join(raw, ",").rlike(f"^{number}(,{number})*$")
     reason = (
-        F.when(first == "", "no_sensor")
+        F.when(skipped, "skipped")
+        .when(first == "", "no_sensor")
         .when(day.isNull(), "bad_date")
         .when(F.size(raw) != width, "ragged")
         .when(~all_numbers, "bad_number")
     )
-    parsed = staged.where(~blank & ~header).select(
+    parsed = (staged if keep_skipped else staged.where(~skipped)).select(
         "line_id",
         "file_name",
         "line_no",
@@ -105,7 +108,7 @@ def drop_header_lines(lines: DataFrame, header: str | None = None, col: str = "v
     return lines.where(F.element_at(F.transform(F.split(text, ","), lambda f: F.btrim(f, F.lit(WHITE))), 1) != HEADER_FIRST_FIELD)
 
 
-def read_profile_text(spark, path: str, width: int = SLOTS) -> DataFrame:
+def read_profile_text(spark, path: str, width: int = SLOTS, keep_skipped: bool = False) -> DataFrame:
     """Read wide profile text files (``sensor,date,r0..r{width-1}`` lines) into parsed lines.
 
     Each line keeps its file and 1-based line number so rejected lines can be
@@ -113,21 +116,26 @@ def read_profile_text(spark, path: str, width: int = SLOTS) -> DataFrame:
     split's offset in the file (from a one-row-per-split count, cumulated per file)
     plus its position in the split, so no file is ever gathered into one task.
     The scan is deterministic, so the count and the numbering see the same ids.
+    An upload may also be stored as several files under a folder ``file_name=<upload>``;
+    its lines then carry that name, and are numbered within each of its files.
     """
     from pyspark.sql import Window
 
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    named = "file_name" in spark.read.text(path).columns
+    reader = spark.read.schema("value string, file_name string") if named else spark.read
+    raw = reader.text(path).select(
+        F.col("file_name" if named else "_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    splits = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.join(offsets.select("file_name", "_block", "_offset", "_first"), ["file_name", "_block"])
+    numbered = raw.join(offsets.select("_path", "_block", "_offset", "_first"), ["_path", "_block"])
     line_no = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
     lines = numbered.select(
-        F.xxhash64("file_name", line_no).alias("line_id"), "file_name", line_no.alias("line_no"), "line"
+        F.xxhash64("_path", line_no).alias("line_id"), "file_name", line_no.alias("line_no"), "line"
     )
-    return parse_lines(lines, width)
+    return parse_lines(lines, width, keep_skipped)
