@@ -61,6 +61,15 @@ def valid_day_means(profiles: DataFrame, skip_first: int = 1, width: int = SLOTS
     return sized.groupBy(*KEYS).agg(latest).where("_w.whole").select(*KEYS, "_w.day_mean")
 
 
+def label_presence(profiles: DataFrame, width: int = SLOTS) -> DataFrame:
+    """Every delivered (sensor, day) with has_actual: it is valid and its sensor has a later valid day."""
+    sized = profiles.select(*KEYS, "received_at", is_complete("readings", width).alias("whole"))
+    days = sized.groupBy(*KEYS).agg(F.coalesce(F.max_by("whole", "received_at"), F.lit(False)).alias("valid"))
+    last_valid = F.max(F.when(F.col("valid"), F.col("day"))).over(Window.partitionBy("sensor"))
+    has_actual = F.coalesce(F.col("valid") & (F.col("day") < last_valid), F.lit(False))
+    return days.select(*KEYS, has_actual.alias("has_actual"))
+
+
 def match_sensor(df: DataFrame, text: str, col: str = "sensor") -> DataFrame:
     """Rows whose sensor id contains ``text`` (case-sensitive substring)."""
     return df.where(F.col(col).contains(text))

@@ -44,6 +44,18 @@ def attach_actuals(latest: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
+def with_persistence(latest: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Every forecast of a labelled day and the yardstick's: model, sensor, day, prediction, actual.
+
+    A day's forecasts (one per model) are gathered first, so the labelled days are computed and joined once.
+    """
+    per_day = latest.groupBy("sensor", "day").agg(F.collect_list(F.struct("model", "prediction")).alias("_given"))
+    yardstick = F.array(F.struct(F.lit("persistence").alias("model"), F.col("day_mean").alias("prediction")))
+    given = F.when(F.col("_given").isNull(), yardstick).otherwise(F.concat(yardstick, "_given"))
+    joined = labelled.select("sensor", "day", "day_mean", F.col("label").alias("actual")).join(per_day, ["sensor", "day"], "left")
+    return joined.select("sensor", "day", "actual", F.inline(given)).select("model", "sensor", "day", "prediction", "actual")
+
+
 def error_metrics(pairs: DataFrame, by: tuple[str, ...] = ("model",)) -> DataFrame:
     """n, MAE, MSE and RMSE of prediction - actual per group, in one aggregation."""
     e = F.col("prediction") - F.col("actual")
@@ -102,24 +114,21 @@ def reissue_audit(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def coverage(forecasts: DataFrame, profile_keys: DataFrame, labelled: DataFrame) -> DataFrame:
+def coverage(forecasts: DataFrame, days: DataFrame) -> DataFrame:
     """Per model: rows, keys, re-issued keys, null latest values, orphans and scorable keys.
 
-    ``profile_keys`` holds the distinct (sensor, day) of all deliveries; orphans
-    are forecast keys outside it. Scored keys have a non-null latest value and an
-    actual.
+    ``days`` holds every delivered (sensor, day) once, with has_actual: whether the day
+    has a next-day label. Orphans are forecast keys outside it. Scored keys have a
+    non-null latest value and an actual.
     """
-    keys = forecast_keys(forecasts)
-    has_profile = profile_keys.select("sensor", "day", F.lit(True).alias("_has_profile"))
-    has_actual = labelled.select("sensor", "day", F.lit(True).alias("_has_actual"))
-    flagged = keys.join(has_profile, ["sensor", "day"], "left").join(has_actual, ["sensor", "day"], "left")
+    flagged = forecast_keys(forecasts).join(days.select("sensor", "day", "has_actual"), ["sensor", "day"], "left")
     return flagged.groupBy("model").agg(
         F.sum("issues").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_keys"),
         F.count(F.when(F.col("issues") >= 2, 1)).alias("reissued"),
         F.count(F.when(F.col("prediction").isNull(), 1)).alias("null_latest"),
-        F.count(F.when(F.col("_has_profile").isNull(), 1)).alias("orphans"),
-        F.count(F.when(F.col("prediction").isNotNull() & F.col("_has_actual").isNotNull(), 1)).alias("scored"),
+        F.count(F.when(F.col("has_actual").isNull(), 1)).alias("orphans"),
+        F.count(F.when(F.col("prediction").isNotNull() & F.col("has_actual"), 1)).alias("scored"),
     )
 
 

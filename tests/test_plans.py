@@ -1,7 +1,7 @@
 """Physical plans: the flagship labels need no join and no Python; filters reach the scan."""
 
 
-from loadshape.plans import profile_queries
+from loadshape.plans import forecast_queries, profile_queries
 
 
 def _plan(df) -> str:
@@ -25,6 +25,11 @@ def test_only_needed_columns_are_read(spark, sf001):
     assert "ReadSchema: struct<sensor:string,day:date,received_at:timestamp_ntz>" in plan
 
 
+def test_forecast_reports_read_the_profiles_once(spark, sf001):
+    for query in (forecast_queries.actual_vs_predicted, forecast_queries.forecast_coverage):
+        assert _plan(query(spark, sf001)).count("readings:array<double>") == 1
+
+
 def test_hot_group_of_copies_is_reduced_before_the_shuffle(spark, scratch):
     import datetime as dt
 
