@@ -22,8 +22,12 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_by_model(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that a model learned from ``labels`` scores as good."""
-    return quality_model.keep_good(docs, learn_quality(docs, root), ("n_chars",))
+    """The documents that a model learned from ``labels`` scores as good.
+
+    It learns from the whole ``documents`` table: earlier stages leave too few bad examples.
+    """
+    examples = read_table(spark, root, "documents", "doc_id", "text", "n_chars")
+    return quality_model.keep_good(docs, learn_quality(examples, root), ("n_chars",))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
