@@ -41,7 +41,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document's tokens placed in sequences of 4096 tokens."""
+    """Every document's token ids, each piece with its place in a sequence of 4096 tokens."""
     return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
 
 

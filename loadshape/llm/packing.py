@@ -8,11 +8,13 @@
 4. The sequences with room left are where groups lose against packing everything at once. Their pieces are exchanged:
    dealt anew into fewer groups and packed again, until one group is left or the whole packing meets its bound.
 
-Only lengths take part in packing, so a round shuffles a few numbers per piece, never text or token ids.
+Only lengths take part in packing, so a round shuffles a few numbers per piece, never text or token ids. The ids are
+written once and joined to the final places.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterable
 from functools import lru_cache, reduce
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadshape.llm.text_batches import number_words, text_slices, texts_of
-from loadshape.session import ensure_checkpoint_dir
+from loadshape.session import ensure_checkpoint_dir, scratch_path
 
 CAPACITY = 4096
 END_TOKEN = 1
@@ -36,9 +38,9 @@ PATIENCE = 3
 #: Distinct words whose token ids a worker remembers from batch to batch.
 REMEMBERED = 600_000
 
-PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
 PIECE_COLUMNS = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
-PLACED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint, released boolean"
+PLACED_SCHEMA = "piece_no bigint, length bigint, sequence_id bigint, offset bigint, released boolean"
 
 
 class WordTokens:
@@ -96,7 +98,7 @@ def _word_tokens(file_name: str) -> WordTokens:
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece of every document: where it starts, its length and the CRC-32 of its token ids.
+    """One row per piece of every document: where it starts, its length and its token ids.
 
     ``vocabulary`` is a tokenizers JSON file that drops white space. Words repeat, so each distinct word of a
     slice is encoded once. A null or empty text is one piece holding the end token.
@@ -110,18 +112,35 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) ->
         for batch in text_slices(batches):
             words = number_words(pc.ascii_split_whitespace(texts_of(batch)))
             ids = np.array([*tokens.ids(words.distinct.to_pylist()), b""], dtype=object)
-            rows = []
+            rows, coded = [], []
             for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), words.starts, words.starts[1:]):
                 whole = b"".join(ids[words.code[first:last]]) + end
-                for piece, at in enumerate(range(0, len(whole), 4 * capacity)):
-                    part = whole[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))]
-            yield pa.RecordBatch.from_arrays(columns, names=PIECE_COLUMNS)
+                coded.append(whole)
+                for piece, at in enumerate(range(0, len(whole) // 4, capacity)):
+                    rows.append((doc_id, piece, at, min(capacity, len(whole) // 4 - at)))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
+            edges = np.concatenate([[0], np.cumsum(columns[-1].to_numpy())])
+            lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+            yield pa.RecordBatch.from_arrays([*columns, lists], names=PIECE_COLUMNS)
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces with ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit numbers, in place of ``ids``."""
+    at = pieces.columns.index("ids")
+    schema = ", ".join("ids_crc32 bigint" if name == "ids" else f"`{name}` {kind}" for name, kind in pieces.dtypes)
+
+    def digest(batches: Iterable[pa.RecordBatch]):
+        for batch in batches:
+            ids = batch.column(at)
+            values, edges = memoryview(ids.values.to_numpy().astype("<i4", copy=False)), ids.offsets.to_pylist()
+            sums = pa.array([zlib.crc32(values[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
+            yield batch.set_column(at, "ids_crc32", sums)
+
+    return pieces.mapInArrow(digest, schema)
+
+
 def least_sequences(counts: np.ndarray, capacity: int) -> int:
     """A lower bound on the sequences that pieces need; ``counts[n]`` is the number of pieces of length n.
 
@@ -182,22 +201,27 @@ def _pack_groups(pieces: DataFrame, groups: int, round_no: int, capacity: int) -
             released = (np.arange(len(used)) == np.argmin(used)) & (used < capacity)
         first_id = (round_no << 24 | table.column("_group")[0].as_py()) << 32
         return pa.table(
-            [*(table.column(c) for c in PIECE_COLUMNS), pa.array(first_id + number), pa.array(offset), pa.array(released[number])],
-            names=[*PIECE_COLUMNS, "sequence_id", "offset", "released"],
+            [table.column("piece_no"), table.column("length"), pa.array(first_id + number), pa.array(offset), pa.array(released[number])],
+            names=["piece_no", "length", "sequence_id", "offset", "released"],
         )
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(round_no)), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("piece_no", F.lit(round_no)), F.lit(groups)))
     return dealt.groupBy("_group").applyInArrow(pack_group, PLACED_SCHEMA)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Place every piece of ``token_pieces`` in a sequence; returns the pieces with ``sequence_id`` and ``offset``.
 
-    Repeated rows are packed like any other. An empty input gives an empty result. Every round is written to the
-    checkpoint folder, so a lost executor never changes a placement that a later round builds on.
+    A sequence is the ``ids`` of its pieces, one after another by ``offset``. Repeated rows are packed like any other.
+    An empty input gives an empty result. The pieces and every round are written to the checkpoint folder, so a lost
+    executor never changes a placement that a later round builds on.
     """
-    ensure_checkpoint_dir(pieces.sparkSession)
-    waiting = pieces.select(*PIECE_COLUMNS).checkpoint()
+    spark = pieces.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = scratch_path(spark, "packing", uuid.uuid4().hex)
+    pieces.withColumn("piece_no", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    waiting = numbered.select("piece_no", "length")
     counts = np.zeros(capacity + 1, np.int64)
     for row in waiting.groupBy("length").count().collect():  # one row for each length up to the capacity
         counts[row["length"]] = row["count"]
@@ -223,4 +247,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
         final.append(placed.where(~F.col("released")))
         closed, before = closed + sequences - released, released
         waiting, round_no, misses, before_pieces = placed.where("released"), round_no + 1, 0, left
-    return reduce(DataFrame.unionAll, final).drop("released")
+    places = reduce(DataFrame.unionAll, final).select("piece_no", "sequence_id", "offset")
+    return numbered.join(places, "piece_no").drop("piece_no")

@@ -56,12 +56,15 @@ def test_packing_is_gapless_and_close_to_the_bound(spark):
     texts = [None, "", "It's 42, THEN. Été <|endoftext|> a.b", *(" ".join(rng.choice(["alpha", "Beta,", "gamma."]) for _ in range(rng.randrange(1, 90))) for _ in range(300))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     pieces = packing.token_pieces(docs, vocabulary, capacity=64)
-    rows = packing.pack(pieces, capacity=64, group_pieces=60).toPandas()
+    packed = packing.pack(pieces, capacity=64, group_pieces=60).checkpoint()
+    rows = packing.with_checksums(packed).toPandas()
+    coded = {(r.doc_id, r.piece): r.ids for r in packed.collect()}
     tokenizer = Tokenizer.from_file(vocabulary)
     for doc_id, group in rows.sort_values("piece").groupby("doc_id"):
         ids = np.array([*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 1], "<u4")
         want = [(at, len(ids[at : at + 64]), zlib.crc32(ids[at : at + 64].tobytes())) for at in range(0, len(ids), 64)]
         assert [tuple(r) for r in group[["start", "length", "ids_crc32"]].to_numpy().tolist()] == want
+        assert [i for piece in group.piece for i in coded[doc_id, piece]] == ids.tolist()
     for _, group in rows.sort_values("offset").groupby("sequence_id"):
         assert group.offset.tolist() == [0, *group.length.cumsum()[:-1]] and group.length.sum() <= 64
     bound = packing.least_sequences(np.bincount(rows.length, minlength=65), 64)

@@ -3,7 +3,11 @@
 import os
 import random
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from loadshape.llm import packing
+from loadshape.llm.queries import tokenizer_file
 
 
 def test_quality_model_drops_bad_documents_that_pass_the_rules(spark, scratch):
@@ -22,3 +26,14 @@ def test_quality_model_drops_bad_documents_that_pass_the_rules(spark, scratch):
     assert {r.doc_id for r in passed.collect()} == {*range(200), *range(300, 310)}
     kept = corpus_pipeline.keep_by_model(spark, passed, scratch)
     assert {r.doc_id for r in kept.collect()} == set(range(200))
+
+
+def test_packed_sequences_hold_the_tokens_of_the_redacted_text(spark, scratch):
+    texts = ["Write to ann@example.com today", "the 2nd text", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = corpus_pipeline.pack(spark, corpus_pipeline.hide_personal_data(spark, docs, scratch), scratch)
+    rows = sorted(packed.collect(), key=lambda r: r.offset)
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    coded = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(["Write to [EMAIL] today", texts[1], ""])}
+    assert len({r.sequence_id for r in rows}) == 1 and sorted(r.doc_id for r in rows) == [0, 1, 2]
+    assert [i for r in rows for i in r.ids] == [i for r in rows for i in [*coded[r.doc_id], packing.END_TOKEN]]
