@@ -103,8 +103,8 @@ class Homoglyphs(dict):
 
 
 HOMOGLYPHS = Homoglyphs()
-#: Look-alikes all lie above the accented Latin letters.
-BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+#: Up to the accented Latin letters few characters are look-alikes (the no-break space is one); above, any may be.
+MAY_IMITATE = re.compile(f"[{''.join(chr(c) for c in range(128, 0x250) if HOMOGLYPHS[c] != c)}\u0250-\U0010ffff]")
 
 DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
@@ -158,7 +158,7 @@ def _at_or_dot(m: re.Match) -> str:
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """The identifiers that only show on the normalised text, as spans of ``text``; none overlaps a plain one."""
-    normal = text.translate(HOMOGLYPHS) if BEYOND_LATIN.search(text) else text
+    normal = text.translate(HOMOGLYPHS) if MAY_IMITATE.search(text) else text
     steps = []
     for pattern, replacement in ((SPELLED, _spelled_digits), (AT_DOT, _at_or_dot)):
         if pattern is SPELLED or SPELLED_HINT.search(normal):

@@ -52,6 +52,13 @@ def test_disguises_map_back_to_the_source():
     assert disguised("we met at noon, one or two of us, on the dot") == []
 
 
+def test_every_look_alike_is_normalised():
+    assert disguised("card 4111\u00a01111\u00a01111\u00a01111.") == [("card", "4111\u00a01111\u00a01111\u00a01111")]
+    assert disguised("call +49\u00a0170\u00a05551234 now") == [("phone", "+49\u00a0170\u00a05551234")]
+    changed = [c for c in map(chr, range(0x3000)) if c.translate(pd_.HOMOGLYPHS) != c]
+    assert "\u00a0" in changed and all(map(pd_.MAY_IMITATE.search, changed))
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 300_000, "1." * 150_000, "9" * 300_000, "@" * 300_000, "+1" * 150_000):
         pd_.find_plain(text)
