@@ -24,7 +24,7 @@ import hashlib
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,6 +41,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 ANY_DIGIT = re.compile(r"[0-9]")
+NOT_LETTERS = re.compile(r"[^A-Za-z]*+")
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -111,14 +112,20 @@ DIGIT_WORDS = {
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
 _D = f"(?:{'|'.join(DIGIT_WORDS)})"
-#: Four or more spelled digits in a row, "dot" allowed between them and "plus" before them.
-SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{_D}(?:(?: +dot +|[ -]+){_D}\b){{3,}}", re.IGNORECASE)
+_GAP = r"[][ (){}<>.-]++"
+#: Figures and spelled digits in a row, with spaces, hyphens, brackets and dots between them and "plus" before them.
+NUMBER = re.compile(rf"\b(?:plus[ -]+)?(?:[0-9]++|{_D}\b)(?:{_GAP}(?:dot{_GAP})?(?:[0-9]++|{_D}\b))*+", re.IGNORECASE)
+NUMBER_DIGIT = re.compile(rf"[0-9]|{_D}", re.IGNORECASE)
+#: No identifier has fewer digits; shorter numbers stay words, as in "ann at one dot com".
+LEAST_DIGITS = 4
+#: The spelled stretches of a number.
+SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{_D}\b(?:(?: +dot +|[ -]+){_D}\b)*+|\bplus[ -]+(?=[0-9])", re.IGNORECASE)
 SPELLED_PART = re.compile(rf"{_D}|dot|plus", re.IGNORECASE)
 SPELLED_TO = DIGIT_WORDS | {"dot": ".", "plus": "+"}
 
 AT_DOT = re.compile(
     r" ?[\[({<] ?(at|dot) ?[\])}>] ?"
-    r"|(?<=[A-Za-z0-9]) (at) (?=[A-Za-z0-9-]+ (?:dot|[\[({<] ?dot ?[\])}>]) [A-Za-z])"
+    r"|(?<=[A-Za-z0-9]) (at) (?=[A-Za-z0-9-]+(?: dot | ?[\[({<] ?dot ?[\])}>] ?)[A-Za-z])"
     r"|(?<=[A-Za-z0-9]) (dot) (?=[A-Za-z0-9])",
     re.IGNORECASE,
 )
@@ -128,10 +135,10 @@ SPELLED_HINT = re.compile(r"\b(?:at|dot)\b[^@]", re.IGNORECASE)
 class Rewritten:
     """A text after some stretches were replaced, with the way back to the source offsets."""
 
-    def __init__(self, source: str, pattern: re.Pattern, replacement):
+    def __init__(self, source: str, matches: Iterable[re.Match], replacement):
         parts, self.at, self.origin = [], [0], [(0, 0, False)]
         length = done = 0
-        for m in pattern.finditer(source):
+        for m in matches:
             new = replacement(m)
             parts += [source[done : m.start()], new]
             length += m.start() - done
@@ -148,6 +155,13 @@ class Rewritten:
         return s if s_new else s + start - self.at[first], e_end if e_new else e + end - self.at[last]
 
 
+def _spelled_stretches(text: str) -> Iterator[re.Match]:
+    """What is spelled in the numbers of ``text`` that are long enough for an identifier."""
+    for number in NUMBER.finditer(text):
+        if not NOT_LETTERS.fullmatch(number[0]) and len(NUMBER_DIGIT.findall(number[0])) >= LEAST_DIGITS:
+            yield from SPELLED.finditer(text, number.start(), number.end())
+
+
 def _spelled_digits(m: re.Match) -> str:
     return "".join(SPELLED_TO[part.lower()] for part in SPELLED_PART.findall(m[0]))
 
@@ -160,9 +174,9 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """The identifiers that only show on the normalised text, as spans of ``text``; none overlaps a plain one."""
     normal = text.translate(HOMOGLYPHS) if MAY_IMITATE.search(text) else text
     steps = []
-    for pattern, replacement in ((SPELLED, _spelled_digits), (AT_DOT, _at_or_dot)):
-        if pattern is SPELLED or SPELLED_HINT.search(normal):
-            step = Rewritten(normal, pattern, replacement)
+    for find, replacement in ((_spelled_stretches, _spelled_digits), (AT_DOT.finditer, _at_or_dot)):
+        if find is _spelled_stretches or SPELLED_HINT.search(normal):
+            step = Rewritten(normal, find(normal), replacement)
             if len(step.at) > 1:
                 steps.append(step)
                 normal = step.text

@@ -52,6 +52,22 @@ def test_disguises_map_back_to_the_source():
     assert disguised("we met at noon, one or two of us, on the dot") == []
 
 
+def test_partly_spelled_identifiers():
+    for kind, written in (
+        ("phone", "+49 170 five five five 1234"),
+        ("phone", "plus 49 one seven zero 555 1234"),
+        ("ip", "192 dot 168 dot one dot one"),
+        ("ip", "192.168.one.one"),
+        ("card", "4111 one one one one 1111 111 one"),
+        ("email", "ann at example(dot)com"),
+        ("email", "ann at one dot com"),
+        ("email", "ann at example dot one"),
+    ):
+        assert disguised(f"so {written}, then") == [(kind, written)]
+    for prose in ("in 2024 one of 12 (two at most) met at noon (dot by dot)", "one plus one is two, 3 plus four is 7", "at 10 one or two left; 5.one is section five"):
+        assert disguised(prose) == []
+
+
 def test_every_look_alike_is_normalised():
     assert disguised("card 4111\u00a01111\u00a01111\u00a01111.") == [("card", "4111\u00a01111\u00a01111\u00a01111")]
     assert disguised("call +49\u00a0170\u00a05551234 now") == [("phone", "+49\u00a0170\u00a05551234")]
@@ -60,8 +76,8 @@ def test_every_look_alike_is_normalised():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 300_000, "1." * 150_000, "9" * 300_000, "@" * 300_000, "+1" * 150_000):
-        pd_.find_plain(text)
+    for text in ("a" * 300_000, "1." * 150_000, "9" * 300_000, "@" * 300_000, "+1" * 150_000, "one " * 80_000, "1 dot " * 50_000, "1" + "." * 300_000):
+        pd_.find_disguised(text, pd_.find_plain(text))
 
 
 def test_rows_and_redaction(spark):
