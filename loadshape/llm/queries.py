@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadshape.llm import (
+    fill_in_middle,
     language,
     near_duplicates,
     nearest_vectors,
@@ -18,7 +19,9 @@ from loadshape.llm import (
     quality_rules,
     sharding,
     token_counts,
+    web_archives,
 )
+from loadshape.session import job_folder
 from loadshape.sources.tables import read_table
 
 
@@ -95,3 +98,18 @@ def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The SentencePiece ids of every document."""
     docs = read_table(spark, root, "documents", "doc_id", "text")
     return piece_matching.encode(docs, tokenizer_file("piece_bpe_32k.model"))
+
+
+def fill_in_the_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in fill-in-the-middle order: where it is cut, and digests of the output and of the text restored from it."""
+    return fill_in_middle.digests(fill_in_middle.arrange(read_table(spark, root, "documents", "doc_id", "text")))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record in the archives says, after all pages were written to WARC packages."""
+    pages = read_table(spark, root, "pages", "page_id", "url", "html")
+    records = web_archives.read_packages(web_archives.write_packages(pages, job_folder(spark, "web_archives")))
+    number = lambda name: F.nullif(F.regexp_extract(name, "[0-9]+$", 0), F.lit("")).cast("bigint")
+    return records.select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
+    )
