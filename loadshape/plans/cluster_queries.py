@@ -342,10 +342,8 @@ def profile_clustering_job(spark: SparkSession, root: str, out: str | None = Non
     report_path = os.path.join(out, "report")
     report.write.mode("overwrite").parquet(report_path)
     written = spark.read.parquet(report_path)
-    csv_io.write_report_csv(written.select("sensor", "day", "cluster"), os.path.join(out, "clusters"), ("sensor", "day"))
-    csv_io.write_report_csv(
-        written.select("sensor", "day", "cluster", "day_mean"), os.path.join(out, "clusters_with_means"), ("sensor", "day")
-    )
+    for name, columns in {"clusters": ("sensor", "day", "cluster"), "clusters_with_means": ("sensor", "day", "cluster", "day_mean")}.items():
+        csv_io.write_report_csv(written.select(*columns), os.path.join(out, name), ("sensor", "day"), single_file=False)
     written.agg(F.count(F.lit(1)).alias("days"), F.sum("sq_dist").alias("wssse")).write.mode("overwrite").parquet(
         os.path.join(out, "cost")
     )
