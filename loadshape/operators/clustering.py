@@ -2,7 +2,7 @@
 
 A day's clustering vector is slots 1..142 (the first and last slot are left
 out). Centroid sets are model parameters: a handful of 142-value vectors. They
-are checked for size, brought to the driver once and broadcast, so assigning
+are brought to the driver once and broadcast, so assigning
 every day is a single narrow step (no join, no shuffle) that runs wherever the
 day's row already is.
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +46,34 @@ def load_centres(centroid_sets: DataFrame) -> dict[int, list[tuple[int, list[flo
     return {k: sorted(v) for k, v in sorted(out.items())}
 
 
+def centre_distances(x: np.ndarray, centres: np.ndarray, slack: float = 1e-6) -> np.ndarray:
+    """Squared distances of every row of ``x`` to every centre that may be its nearest; infinite for the others.
+
+    Two bounds rule centres out before their distance is worked out. Rows and centres differ at least by the difference
+    of their mean levels times the root of the width. And by the triangle inequality no centre is nearer than the
+    best one so far if it lies twice as far from that one as the row does. ``slack`` keeps centres that tie.
+    """
+    apart = np.sqrt(((centres[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
+    least = np.abs(x.mean(axis=1)[:, None] - centres.mean(axis=1)) * np.sqrt(x.shape[1])
+    found = np.full(least.shape, np.inf)
+    best = np.argmin(least, axis=1)  # the centre of the nearest level is tried first
+
+    def measure(rows: np.ndarray, centre: int) -> None:
+        off = x[rows] - centres[centre]
+        found[rows, centre] = np.einsum("ij,ij->i", off, off)
+
+    for centre in range(len(centres)):
+        measure(np.flatnonzero(best == centre), centre)
+    for centre in range(len(centres)):
+        reach = np.sqrt(found[np.arange(len(x)), best]) * (1 + slack)
+        possible = (best != centre) & (least[:, centre] <= reach) & (apart[best, centre] <= 2 * reach)
+        rows = np.flatnonzero(possible & np.isinf(found[:, centre]))
+        measure(rows, centre)
+        nearer = rows[found[rows, centre] < found[rows, best[rows]]]
+        best[nearer] = centre
+    return found
+
+
 def nearest_centres(x: np.ndarray, centres: np.ndarray, rel_tol: float = 1e-9, block: int = 1024):
     """Nearest centre of every row of ``x``: (index, squared distance).
 
@@ -53,16 +81,12 @@ def nearest_centres(x: np.ndarray, centres: np.ndarray, rel_tol: float = 1e-9, b
     would cancel digits). Distances within ``rel_tol`` of the smallest count as
     tied and go to the lowest index. Rows are taken in blocks to bound memory.
     """
-    n = x.shape[0]
-    idx = np.empty(n, dtype=np.int64)
-    dist = np.empty(n, dtype=np.float64)
-    for lo in range(0, n, block):
-        diff = x[lo : lo + block, None, :] - centres[None, :, :]
-        d2 = np.einsum("ijk,ijk->ij", diff, diff)
-        smallest = d2.min(axis=1)
-        pick = np.argmax(d2 <= (smallest + np.abs(smallest) * rel_tol)[:, None], axis=1)
+    idx, dist = np.empty(len(x), np.int64), np.empty(len(x))
+    for lo in range(0, len(x), block):
+        d2 = centre_distances(x[lo : lo + block], centres)
+        pick = np.argmax(d2 <= d2.min(axis=1, keepdims=True) * (1 + rel_tol), axis=1)
         idx[lo : lo + block] = pick
-        dist[lo : lo + block] = d2[np.arange(d2.shape[0]), pick]
+        dist[lo : lo + block] = d2[np.arange(len(d2)), pick]
     return idx, dist
 
 
@@ -82,11 +106,16 @@ def assign(
     shuffle. (The same distances in SQL array functions run interpreted per
     element and are several times slower.)
     """
+    vectors = days.select(*keep, cluster_vector("readings", skip_first, skip_last).alias("vector"))
+    return assign_vectors(vectors, centres, chunk_values)
+
+
+def assign_vectors(staged: DataFrame, centres: Centres, chunk_values: int = CHUNK_VALUES) -> DataFrame:
+    """``assign`` for rows whose clustering vector is in the array column ``vector``; the other columns are kept."""
     chunks = in_chunks(centres, lambda cs: sum(len(v) for _, v in cs), chunk_values)
     if len(chunks) > 1:
-        return reduce(DataFrame.unionAll, [assign(days, c, keep, skip_first, skip_last, chunk_values) for c in chunks])
-    vec_col = "_vec"
-    staged = days.select(*keep, cluster_vector("readings", skip_first, skip_last).alias(vec_col))
+        return reduce(DataFrame.unionAll, [assign_vectors(staged, c, chunk_values) for c in chunks])
+    vec_col = "vector"
     keep_fields = [f for f in staged.schema.fields if f.name != vec_col]
     out_schema = T.StructType(
         [T.StructField("set_id", T.LongType(), False)]
@@ -97,7 +126,7 @@ def assign(
         int(sid): (np.array([c for c, _ in cs], dtype=np.int32), np.array([v for _, v in cs], dtype=np.float64))
         for sid, cs in centres.items()
     }
-    shipped = days.sparkSession.sparkContext.broadcast(packed)
+    shipped = staged.sparkSession.sparkContext.broadcast(packed)
     names = [f.name for f in keep_fields]
 
     def run(batches):
@@ -195,6 +224,11 @@ def kmeans_features(valid: DataFrame, skip_first: int = 1, skip_last: int = 1) -
     return feats.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def assign_features(features: DataFrame, centres: Centres) -> DataFrame:
+    """The nearest centre of every row of ``kmeans_features``: set_id, cluster, sq_dist."""
+    return assign_vectors(features.select(vector_to_array("features").alias("vector")), centres)
+
+
 def fit_kmeans_on(features: DataFrame, k: int = 5, max_iter: int = 20, seed: int = 2020, tol: float = 1e-4):
     """Fit k-means (k-means|| start, Euclidean) on a ``features`` column.
 

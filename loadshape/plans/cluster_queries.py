@@ -268,19 +268,14 @@ def export_cluster_report_csv(spark: SparkSession, root: str, out: str | None =
 def kmeans_centroids(spark: SparkSession, root: str, k: int = 5, max_iter: int = 20, seed: int = 2020) -> DataFrame:
     """Five k-means centres fitted to all valid days: centre, level and member count.
 
-    The valid days are cached once for the fit and the member count; the result
-    has k rows, so it is assembled from the counted members directly.
+    Only the clustering vectors are cached, for the fit and the member count.
     """
-    valid = _valid(spark, root).persist()
+    feats = clustering.kmeans_features(_valid(spark, root))
     try:
-        feats = clustering.kmeans_features(valid)
-        try:
-            centres, _ = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
-        finally:
-            feats.unpersist()
-        counts = clustering.assign(valid, {0: centres}).groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()
+        centres, _ = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
+        counts = clustering.assign_features(feats, {0: centres}).groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()
     finally:
-        valid.unpersist()
+        feats.unpersist()
     members = {int(r["cluster"]): int(r["n"]) for r in counts}
     rows = [(cl, c, clustering.level_of(c), members.get(cl, 0)) for cl, c in centres]
     return spark.createDataFrame(rows, "cluster int, centroid array<double>, level double, members bigint")
@@ -295,21 +290,15 @@ def kmeans_k_sweep(spark: SparkSession, root: str, ks=range(2, 11), max_iter: in
     when it stops at the iteration limit). One row per k: k, days, wssse,
     iterations.
     """
-    valid = _valid(spark, root).persist()
+    feats = clustering.kmeans_features(_valid(spark, root))
+    fitted, iterations = {}, {}
     try:
-        feats = clustering.kmeans_features(valid)
-        fitted = {}
-        iterations = {}
-        try:
-            for k in ks:
-                centres, model = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
-                fitted[int(k)] = centres
-                iterations[int(k)] = int(model.summary.numIter)
-        finally:
-            feats.unpersist()
-        cost = clustering.clustering_cost(clustering.assign(valid, fitted)).collect()
+        for k in ks:
+            fitted[int(k)], model = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
+            iterations[int(k)] = int(model.summary.numIter)
+        cost = clustering.clustering_cost(clustering.assign_features(feats, fitted)).collect()
     finally:
-        valid.unpersist()
+        feats.unpersist()
     rows = sorted((int(r["set_id"]), int(r["days"]), float(r["wssse"]), iterations[int(r["set_id"])]) for r in cost)
     return spark.createDataFrame(rows, "k int, days bigint, wssse double, iterations int")
 
