@@ -50,7 +50,7 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens placed in as few sequences of 4096 tokens as can be had; a checksum stands for the ids."""
     docs = read_table(spark, root, "documents", "doc_id", "text")
-    return packing.with_checksums(packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))))
+    return packing.pack(packing.with_checksums(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))))
 
 
 def _id_part(parts: int) -> Column:
