@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadshape.llm.skewed_joins import look_up
 from loadshape.llm.text_batches import number_words, text_slices, texts_of
 from loadshape.session import ensure_checkpoint_dir
 
@@ -248,8 +249,9 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         .select("id", F.coalesce("root", "print").alias("root"))
         .checkpoint()
     )
-    named = rooted.groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    return rooted.join(named, "root").select(F.col("id").alias(id), "group_id", "group_size")
+    named = rooted.groupBy("root").agg(F.struct(F.min("id").alias("group_id"), F.count("*").alias("group_size")).alias("group"))
+    found = look_up(rooted, named.withColumn("members", F.col("group.group_size")), "root", "group", rooted.count())
+    return found.select(F.col("id").alias(id), "group.group_id", "group.group_size")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

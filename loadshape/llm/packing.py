@@ -26,7 +26,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadshape.llm.text_batches import number_words, text_slices, texts_of
+from loadshape.llm.text_batches import forget_long, number_words, text_slices, texts_of
 from loadshape.session import ensure_checkpoint_dir, scratch_path
 
 CAPACITY = 4096
@@ -36,7 +36,7 @@ GROUP_PIECES = 50_000
 #: Exchanges in a row that may save nothing before the packing counts as final.
 PATIENCE = 3
 #: Distinct words whose token ids a worker remembers from batch to batch.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
 PIECE_COLUMNS = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
@@ -66,7 +66,9 @@ class WordTokens:
             self.known = {"": b""}
         parts = [self._parts(w) for w in words]
         self._encode([p for p in dict.fromkeys(p for both in parts for p in both) if p not in self.known])
-        return [self.known[letters] + self.known[rest] for letters, rest in parts]
+        coded = [self.known[letters] + self.known[rest] for letters, rest in parts]
+        forget_long(self.known, words)
+        return coded
 
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:

@@ -23,8 +23,9 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -183,11 +184,13 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     if normal == text:
         return []
     taken = sorted((start, end) for start, _, end in plain)
+    starts, reached = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     found = []
     for start, kind, end in find_plain(normal):
         for step in reversed(steps):
             start, end = step.source_span(start, end)
-        if not any(s < end and start < e for s, e in taken):
+        before = bisect_left(starts, end)
+        if not before or reached[before - 1] <= start:
             found.append((start, kind, end))
     return found
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from loadshape.llm.text_batches import number_words, text_slices, texts_of
+from loadshape.llm.text_batches import forget_long, number_words, text_slices, texts_of
 from loadshape.llm.token_counts import cut_at_spaces
 
 SPACE = "▁"
@@ -195,7 +195,9 @@ class PieceMatcher:
                 some, size = [], 0
         if some:
             self._match(some)
-        return [self.known[s] for s in stretches]
+        coded = [self.known[s] for s in stretches]
+        forget_long(self.known, stretches)
+        return coded
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, less the space that encoding puts first."""
@@ -214,21 +216,24 @@ def _shipped(df: DataFrame, model_path: str) -> str:
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
-    """One row per document: ``doc_id`` and the piece ids of its whole text."""
+    """One row per document: ``doc_id``, the piece ids of its whole text, and whether they decode to exactly that text."""
     file_name = _shipped(docs, model_path)
 
     def encoded(batches):
         matcher = _matcher(file_name)
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            words = number_words(cut_at_spaces(texts_of(batch)))
+            texts = texts_of(batch)
+            words = number_words(cut_at_spaces(texts))
             ids = matcher.encode(words.distinct.to_pylist())
             sizes = np.array([len(i) // 4 for i in ids], np.int64)
             flat = np.frombuffer(b"".join([ids[c] for c in words.code.tolist()]), np.int32)
             ends = np.concatenate([[0], np.cumsum(sizes[words.code])])[words.starts]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), lists], names=["doc_id", "ids"])
+            exact = [matcher.decode(flat[a:b]) == text for text, a, b in zip(texts.to_pylist(), ends, ends[1:])]
+            columns = [batch.column("doc_id").cast(pa.int64()), lists, pa.array(exact)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "exact"])
 
-    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id bigint, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id bigint, ids array<int>, exact boolean")
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
 SLICE_ROWS = 20_000
+#: Workers remember answers for words up to so many characters; longer ones rarely come back.
+LONGEST_REMEMBERED = 64
 
 
 def text_slices(
@@ -57,3 +59,10 @@ def number_words(lists: pa.ListArray) -> Words:
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
     """The batch's texts; null counts as empty."""
     return pc.fill_null(batch.column(column).cast(pa.large_string()).cast(pa.string()), "")
+
+
+def forget_long(known: dict, words: Iterable[str]) -> None:
+    """Drop the long ones of ``words`` from a worker's memory, so that its size is bounded by its number of entries."""
+    for word in words:
+        if len(word) > LONGEST_REMEMBERED:
+            known.pop(word, None)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from loadshape.llm.text_batches import number_words, text_slices, texts_of
+from loadshape.llm.text_batches import forget_long, number_words, text_slices, texts_of
 
 STRETCH = re.compile(" +[^ ]*")
 #: Distinct stretches whose counts a worker remembers from batch to batch.
@@ -46,7 +46,9 @@ class StretchCounter:
         if new := [s for s in stretches if s not in self.known]:
             self.known.update(zip(new, map(len, self.encoder.encode(new, num_threads=1))))
             self.known[""] = 1  # a lone space
-        return np.fromiter((self.known[s] for s in stretches), np.int64, len(stretches))
+        counts = np.fromiter((self.known[s] for s in stretches), np.int64, len(stretches))
+        forget_long(self.known, stretches)
+        return counts
 
 
 def cut_at_spaces(texts: pa.Array) -> pa.ListArray:

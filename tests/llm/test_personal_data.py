@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -90,3 +91,12 @@ def test_rows_and_redaction(spark):
     assert rows[1].base_sha256 == rows[2].base_sha256 == hashlib.sha256(b"").hexdigest()
     clean = {r.doc_id: (r.text, r.n_chars) for r in pd_.redact(docs).collect()}
     assert clean == {0: ("ask [EMAIL] or [IP]", 19), 1: (None, None), 2: ("", 0), 3: ("nothing here", 12)}
+
+
+def test_a_long_contact_list_takes_seconds():
+    text = "\n".join(f"user{i}@example.com" for i in range(50_000)) + "\nann at example dot com"
+    start = time.monotonic()
+    plain = pd_.find_plain(text)
+    hidden = pd_.find_disguised(text, plain)
+    assert len(plain) == 50_000 and [(kind, text[a:b]) for a, kind, b in hidden] == [("email", "ann at example dot com")]
+    assert time.monotonic() - start < 20

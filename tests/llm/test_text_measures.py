@@ -92,3 +92,12 @@ def test_pieces_and_counts_of_random_mixtures_equal_the_library(spark, model):
     assert {r.doc_id: r.text for r in piece_matching.decode(encoded, model).collect()} == {
         i: t.replace("▁", " ") for i, t in enumerate(texts)
     }
+
+
+def test_workers_do_not_remember_long_texts(model):
+    with open(model, "rb") as file:
+        data = file.read()
+    texts = [chr(0x4E00 + i) * 1000 for i in range(30)] + ["word"]
+    for worker in (token_counts.StretchCounter(data), piece_matching.PieceMatcher(data)):
+        (worker.count if hasattr(worker, "count") else worker.encode)(texts)
+        assert "word" in worker.known and max(map(len, worker.known)) < 100
