@@ -27,8 +27,14 @@ def test_walk_matches_a_plain_walk(spark):
         [(m, t, s, d, *way) for (s, d, _), way in zip(days, ways) for m, t in ((7, 1), (8, 0))]
         + [(7, 4, s, d, [0], 9.0) for s, d, _ in days]
     )
-    for chunk in (1000, 1):
-        assert sorted(tuple(r) for r in forest.walk_paths(df, forests, chunk_nodes=chunk).collect()) == want
+    nodes = [
+        (m, t, n, parent, side, None, leaf, feature, threshold, value)
+        for m, trees in forests.items()
+        for t, own in trees.items()
+        for n, (parent, side, leaf, feature, threshold, value) in own.items()
+    ]
+    table = spark.createDataFrame(nodes, forest.FITTED_NODE_SCHEMA)
+    assert sorted(tuple(r) for r in forest.walk_paths(df, table).collect()) == want
 
 
 def test_walks_average_to_the_forecast(spark, sf0001):
