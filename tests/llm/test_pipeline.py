@@ -37,3 +37,15 @@ def test_packed_sequences_hold_the_tokens_of_the_redacted_text(spark, scratch):
     coded = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(["Write to [EMAIL] today", texts[1], ""])}
     assert len({r.sequence_id for r in rows}) == 1 and sorted(r.doc_id for r in rows) == [0, 1, 2]
     assert [i for r in rows for i in r.ids] == [i for r in rows for i in [*coded[r.doc_id], packing.END_TOKEN]]
+
+
+def test_whole_pipeline(spark, sf0001):
+    packed = corpus_pipeline.run(spark, sf0001).toPandas()
+    source = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    kept = [source[i] for i in packed.doc_id.unique()]
+    assert 0 < len(kept) < len(source) and len(set(kept)) == len(kept)  # bad documents and copies went
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    texts = {i: tokenizer.decode([t for ids in own.sort_values("piece").ids for t in ids]) for i, own in packed.groupby("doc_id")}
+    assert not any("@example" in text.replace(" ", "") for text in texts.values()) and any("EMAIL" in text.upper() for text in texts.values())
+    for _, own in packed.sort_values("offset").groupby("sequence_id"):
+        assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= packing.CAPACITY
