@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of (spark, docs, tables_dir) that returns a DataFrame. ``run`` writes every stage's result
-as Parquet under the checkpoint folder and reads it back for the next one, so a failure costs one stage at most.
+as Parquet under the checkpoint folder and reads it back for the next one, so a failure costs one stage at most. A stage's
+files are removed once the next stage is written.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadshape.llm import near_duplicates, packing, personal_data, quality_model, quality_rules
 from loadshape.llm.queries import learn_quality, tokenizer_file
-from loadshape.session import scratch_path
+from loadshape.session import remove_made_folder, scratch_path
 from loadshape.sources.tables import read_table
 
 
@@ -62,4 +63,6 @@ def run(spark: SparkSession, root: str) -> DataFrame:
         path = f"{folder}/{number}"
         stage(spark, docs, root).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            remove_made_folder(spark, f"{folder}/{number - 1}")
     return docs

@@ -65,3 +65,9 @@ def job_folder(spark: SparkSession, name: str) -> str:
     folder: a folder found by name alone could hold the state of other inputs.
     """
     return scratch_path(spark, "loadshape", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def remove_made_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate data that the caller itself has made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
