@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loadshape.llm import near_duplicates, nearest_vectors, packing, sharding
+from loadshape.llm import near_duplicates, nearest_vectors, packing, sharding, skewed_joins
 
 
 def test_near_duplicate_groups(spark):
@@ -32,6 +32,28 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(skewed_joins, "HOT_SHARE", 4)  # both ways of the last join
+    rng = random.Random(8)
+    texts = []
+    for _ in range(12):
+        words = [f"w{rng.randrange(900)}" for _ in range(rng.randrange(60, 300))]
+        for _ in range(rng.randrange(1, 14)):
+            texts.append(" ".join(words))
+            for _ in range(rng.randrange(0, 5)):  # copies drift away from the first step by step
+                words[rng.randrange(len(words))] = f"w{rng.randrange(900)}"
+    shingles = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, one in enumerate(shingles):
+        for j, other in enumerate(shingles[:i]):
+            if len(one & other) >= 0.8 * len(one | other) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.group_id, r.group_size) for r in got} == {i: (g, group.count(g)) for i, g in enumerate(group)}
+    assert 12 < len(set(group)) < len(texts)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     elements = rng.integers(1, 2**63, 200, dtype=np.uint64)
