@@ -46,6 +46,14 @@ def load_centres(centroid_sets: DataFrame) -> dict[int, list[tuple[int, list[flo
     return {k: sorted(v) for k, v in sorted(out.items())}
 
 
+def _packed(centres: Centres) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Each set's cluster numbers and its centres as a matrix."""
+    return {
+        int(sid): (np.array([c for c, _ in cs], dtype=np.int32), np.array([v for _, v in cs], dtype=np.float64))
+        for sid, cs in centres.items()
+    }
+
+
 def centre_distances(x: np.ndarray, centres: np.ndarray, slack: float = 1e-6) -> np.ndarray:
     """Squared distances of every row of ``x`` to every centre that may be its nearest; infinite for the others.
 
@@ -122,11 +130,7 @@ def assign_vectors(staged: DataFrame, centres: Centres, chunk_values: int = CHUN
         + keep_fields
         + [T.StructField("cluster", T.IntegerType(), False), T.StructField("sq_dist", T.DoubleType(), False)]
     )
-    packed = {
-        int(sid): (np.array([c for c, _ in cs], dtype=np.int32), np.array([v for _, v in cs], dtype=np.float64))
-        for sid, cs in centres.items()
-    }
-    shipped = staged.sparkSession.sparkContext.broadcast(packed)
+    shipped = staged.sparkSession.sparkContext.broadcast(_packed(centres))
     names = [f.name for f in keep_fields]
 
     def run(batches):
@@ -179,11 +183,7 @@ def load_curves(days: DataFrame, centres: Centres, skip_first: int = 1, skip_las
     """
     vec_col = "_vec"
     staged = days.select("readings", cluster_vector("readings", skip_first, skip_last).alias(vec_col))
-    packed = {
-        int(sid): (np.array([c for c, _ in cs], dtype=np.int32), np.array([v for _, v in cs], dtype=np.float64))
-        for sid, cs in centres.items()
-    }
-    shipped = days.sparkSession.sparkContext.broadcast(packed)
+    shipped = days.sparkSession.sparkContext.broadcast(_packed(centres))
 
     def run(batches):
         sets = shipped.value
@@ -270,3 +270,73 @@ def distance_bands(assigned: DataFrame, width: float) -> DataFrame:
     """Days per (set_id, cluster, band); band b holds distances from b to below b + 1 times ``width``."""
     band = F.floor(F.sqrt("sq_dist") / width).cast("int")
     return assigned.groupBy("set_id", "cluster", band.alias("band")).agg(F.count(F.lit(1)).alias("days"))
+
+
+def cluster_spreads(vectors: DataFrame, centres: Centres) -> dict[int, dict[int, tuple[int, np.ndarray, float]]]:
+    """Per set and cluster with members: their number, their mean vector and their mean squared distance to it.
+
+    Each Arrow batch is reduced to sums of the members' offsets from the stored centre; the result is as small as the centres.
+    """
+    shipped = vectors.sparkSession.sparkContext.broadcast(_packed(centres))
+
+    def add_up(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["vector"].to_numpy()).astype(np.float64)
+            for sid, (labels, matrix) in shipped.value.items():
+                pick, dist = nearest_centres(x, matrix)
+                rows = []
+                for k in np.unique(pick):
+                    own = pick == k
+                    off = (x[own] - matrix[k]).sum(axis=0)
+                    rows.append((sid, int(labels[k]), [float(own.sum()), dist[own].sum(), *off]))
+                yield pd.DataFrame(rows, columns=["set_id", "cluster", "sums"])
+
+    parts = vectors.select("vector").mapInPandas(add_up, CURVE_SUMS_SCHEMA).select("set_id", "cluster", F.posexplode("sums").alias("place", "v"))
+    totals = parts.groupBy("set_id", "cluster", "place").agg(F.sum("v").alias("v")).orderBy("place").collect()
+    sums: dict[tuple[int, int], list[float]] = {}
+    for r in totals:
+        sums.setdefault((r["set_id"], r["cluster"]), []).append(r["v"])
+    spreads: dict[int, dict[int, tuple[int, np.ndarray, float]]] = {}
+    for (sid, cluster), (n, squares, *off) in sorted(sums.items()):
+        shift = np.array(off) / n
+        mean = np.array(dict(centres[sid])[cluster]) + shift
+        spreads.setdefault(sid, {})[cluster] = (int(n), mean, max(squares / n - shift @ shift, 0.0))
+    return spreads
+
+
+def silhouettes(vectors: DataFrame, centres: Centres) -> DataFrame:
+    """Each cluster's days and their mean silhouette in squared Euclidean distance: set_id, cluster, days, silhouette.
+
+    A day's mean squared distance to a cluster's members is its squared distance to their mean plus their spread, so two
+    passes over the days take the place of all pairs. A day alone in its cluster, or without a second cluster, counts as 0.
+    """
+    spreads = cluster_spreads(vectors, centres)
+    shipped = vectors.sparkSession.sparkContext.broadcast((_packed(centres), spreads))
+
+    def score(batches):
+        packed, found = shipped.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["vector"].to_numpy()).astype(np.float64)
+            for sid, (labels, matrix) in packed.items():
+                own = labels[nearest_centres(x, matrix)[0]]
+                inside, outside = np.zeros(len(x)), np.full(len(x), np.inf)
+                alone = np.zeros(len(x), bool)
+                for cluster, (n, mean, spread) in found[sid].items():
+                    off = x - mean
+                    apart = np.einsum("ij,ij->i", off, off) + spread
+                    member = own == cluster
+                    inside[member] = apart[member] * n / max(n - 1, 1)  # a day isn't one of its own neighbours
+                    alone |= member & (n == 1)
+                    outside = np.where(member, outside, np.minimum(outside, apart))
+                most = np.maximum(inside, outside)
+                defined = ~alone & np.isfinite(outside) & (most > 0)
+                value = np.where(defined, np.where(defined, outside - inside, 0) / np.where(defined, most, 1), 0.0)
+                by_cluster = pd.DataFrame({"cluster": own, "value": value}).groupby("cluster")["value"].agg(["size", "sum"])
+                yield by_cluster.reset_index().assign(set_id=sid)[["set_id", "cluster", "size", "sum"]]
+
+    parts = vectors.select("vector").mapInPandas(score, "set_id bigint, cluster int, size bigint, sum double")
+    return parts.groupBy("set_id", "cluster").agg(F.sum("size").alias("days"), (F.sum("sum") / F.sum("size")).alias("silhouette"))

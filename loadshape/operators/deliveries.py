@@ -170,3 +170,36 @@ def distinct_sensors_per_day(profiles: DataFrame, rsd: float = 0.01) -> DataFram
         F.count(F.lit(1)).alias("deliveries"),
         F.approx_count_distinct("sensor", rsd=rsd).cast("bigint").alias("sensors"),
     )
+
+
+def meter_handovers(day_means: DataFrame, n: int = 7, suffix: str = "R") -> DataFrame:
+    """Each replaced sensor beside its replacement, whose id is the sensor's followed by ``suffix``.
+
+    Compares the mean level of the old sensor's last ``n`` valid days with that of the replacement's first ``n``. Every
+    sensor is reduced to its two ends first, and meets its partner in an aggregation by the old id.
+    """
+    by_sensor = Window.partitionBy("sensor")
+    numbered = day_means.select(
+        "*",
+        F.row_number().over(by_sensor.orderBy("day")).alias("from_start"),
+        F.row_number().over(by_sensor.orderBy(F.desc("day"))).alias("from_end"),
+    )
+    ends = numbered.groupBy("sensor").agg(
+        F.struct(F.max("day").alias("day"), F.avg(F.when(F.col("from_end") <= n, F.col("day_mean"))).alias("mean")).alias("last"),
+        F.struct(F.min("day").alias("day"), F.avg(F.when(F.col("from_start") <= n, F.col("day_mean"))).alias("mean")).alias("first"),
+    )
+    # a sensor takes part as the old one and, if its id ends in the suffix, as the new one of a shorter id
+    as_old = F.struct(F.col("sensor").alias("old"), F.col("last").alias("last"), F.lit(None).cast(ends.schema["first"].dataType).alias("first"))
+    old_id = F.expr(f"left(sensor, length(sensor) - {len(suffix)})")
+    as_new = F.struct(old_id.alias("old"), F.lit(None).cast(ends.schema["last"].dataType).alias("last"), F.col("first").alias("first"))
+    roles = F.when(F.col("sensor").endswith(suffix), F.array(as_old, as_new)).otherwise(F.array(as_old))
+    pairs = ends.select(F.inline(roles)).groupBy("old").agg(F.max("last").alias("last"), F.max("first").alias("first"))
+    return pairs.where(F.col("last").isNotNull() & F.col("first").isNotNull()).select(
+        F.col("old").alias("sensor"),
+        F.concat("old", F.lit(suffix)).alias("replacement"),
+        F.col("last.day").alias("last_day"),
+        F.col("first.day").alias("first_day"),
+        (F.datediff("first.day", "last.day") - 1).alias("gap_days"),
+        F.col("last.mean").alias("old_mean"),
+        F.col("first.mean").alias("new_mean"),
+    )

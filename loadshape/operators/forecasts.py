@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadshape.functions import is_complete
+
 FORECAST_KEYS = ("model", "sensor", "day")
 
 
@@ -170,3 +172,36 @@ def compare_models(forecasts: DataFrame, labelled: DataFrame, model_a: str, mode
     return paired.join(actuals, ["sensor", "day"], "left").select(
         "sensor", "day", "prediction_a", "prediction_b", "actual"
     )
+
+
+def stale_forecasts(forecasts: DataFrame, profiles: DataFrame, slices: int = 16) -> DataFrame:
+    """Latest forecasts whose day's valid readings arrived ('arrived') or changed ('revised') after they were issued.
+
+    Deliveries are reduced to their time and a 128-bit fingerprint of their readings before they are shuffled. A day that
+    is resent very often is spread over ``slices`` tasks; each sends one row per forecast to the comparison.
+    """
+    latest = forecasts.groupBy(*FORECAST_KEYS).agg(F.max(_issue_order()).alias("_last"))
+    asked = latest.select(*FORECAST_KEYS, "_last.*", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_slice"))
+    whole = is_complete("readings")
+    content = F.struct(
+        whole.alias("whole"), F.when(whole, F.xxhash64("readings")).alias("a"), F.when(whole, F.xxhash64(F.lit("b"), "readings")).alias("b")
+    )
+    sent = profiles.select(
+        "sensor", "day", "received_at", content.alias("content"), F.pmod(F.xxhash64("received_at"), F.lit(slices)).cast("int").alias("_slice")
+    )
+    known_at = F.when(F.col("received_at") <= F.col("issued_at"), F.col("received_at"))
+    compared = (
+        asked.join(sent, ["sensor", "day", "_slice"])
+        .groupBy(*FORECAST_KEYS, "forecast_id", "issued_at")
+        .agg(
+            F.max("received_at").alias("received_at"),
+            F.max_by("content", "received_at").alias("current"),
+            F.max_by("content", known_at).alias("known"),
+        )
+    )
+    reason = F.when(F.col("known").isNull(), "arrived").when(~F.col("known").eqNullSafe(F.col("current")), "revised")
+    return (
+        compared.where("current.whole")
+        .select(*FORECAST_KEYS, "forecast_id", "issued_at", "received_at", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )

@@ -11,6 +11,7 @@ from loadshape.plans import forecast_queries as fq
 from loadshape.plans import forest_queries as tq
 from loadshape.plans import ingest_queries as iq
 from loadshape.plans import model_queries as mq
+from loadshape.plans import outlook_queries as oq
 from loadshape.plans import profile_queries as pq
 from loadshape.plans import stream_queries as sq
 
@@ -38,6 +39,7 @@ QUERIES: dict[str, Query] = {
     "weekday_profile_means": pq.weekday_profile_means,
     "missing_days_report": pq.missing_days_report,
     "outage_runs": pq.outage_runs,
+    "meter_handovers": pq.meter_handovers,
     "approx_slot_percentiles": pq.approx_slot_percentiles,
     "nearest_profile_days": pq.nearest_profile_days,
     "next_day_labels": pq.next_day_labels,
@@ -58,12 +60,14 @@ QUERIES: dict[str, Query] = {
     "forecast_coverage": fq.forecast_coverage,
     "forecast_skill": fq.forecast_skill,
     "forecast_reissue_audit": fq.forecast_reissue_audit,
+    "stale_forecasts": fq.stale_forecasts,
     "residual_quantiles": fq.residual_quantiles,
     "model_comparison": fq.model_comparison,
     "model_comparison_job": fq.model_comparison_job,
     # clusters
     "assign_clusters": cq.assign_clusters,
     "clustering_cost": cq.clustering_cost,
+    "cluster_silhouette": cq.cluster_silhouette,
     "centroid_levels": cq.centroid_levels,
     "cluster_distance_bands": cq.cluster_distance_bands,
     "cluster_overview": cq.cluster_overview,
@@ -86,6 +90,9 @@ QUERIES: dict[str, Query] = {
     "forest_node_walk": tq.forest_node_walk,
     "next_day_forecast_job": tq.next_day_forecast_job,
     "rolling_backtest_job": tq.rolling_backtest_job,
+    "sensor_forest_job": oq.sensor_forest_job,
+    "day_ahead_curve_job": oq.day_ahead_curve_job,
+    "forecast_range_job": oq.forecast_range_job,
     "forest_compare_job": mq.forest_compare_job,
     "mlp_predict": mq.mlp_predict,
     "mlp_fit_predict": mq.mlp_fit_predict,

@@ -262,6 +262,17 @@ def export_cluster_report_csv(spark: SparkSession, root: str, out: str | None =
     return csv_io.read_headed_csv(spark, out, schema=report.schema)
 
 
+def cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """How well each stored set's clusters are separated: every cluster's days and their mean silhouette."""
+    centres = clustering.load_centres(read_centroids(spark, root))
+    vectors = _valid(spark, root).select(clustering.cluster_vector().alias("vector")).persist()
+    try:  # two passes read the vectors; the result has one row per cluster
+        found = clustering.silhouettes(vectors, centres)
+        return spark.createDataFrame(found.collect(), found.schema)
+    finally:
+        vectors.unpersist()
+
+
 # --- fitted k-means -------------------------------------------------------------
 
 

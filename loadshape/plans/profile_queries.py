@@ -432,3 +432,27 @@ def late_data_label_changes(spark: SparkSession, root: str, wait_hours: int = 48
     a, b = F.col("on_time_label"), F.col("final_label")
     same = a.isNotNull() & b.isNotNull() & (F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b)))
     return both.where(~same).select("sensor", "day", "on_time_label", "final_label")
+
+
+def meter_handovers(spark: SparkSession, root: str) -> DataFrame:
+    """Every replaced meter beside its replacement: the gap between them and the level on both sides."""
+    return deliveries.meter_handovers(deliveries.valid_day_means(read_profiles(spark, root)))
+
+
+METER_HANDOVERS_SQL = f"""
+WITH {VALID_DAYS_CTE.strip()},
+numbered AS (
+    SELECT sensor, day, day_mean,
+           row_number() OVER (PARTITION BY sensor ORDER BY day) AS from_start,
+           row_number() OVER (PARTITION BY sensor ORDER BY day DESC) AS from_end
+    FROM valid_days
+),
+ends AS (
+    SELECT sensor, min(day) AS first_day, max(day) AS last_day,
+           avg(day_mean) FILTER (WHERE from_start <= 7) AS first_mean, avg(day_mean) FILTER (WHERE from_end <= 7) AS last_mean
+    FROM numbered GROUP BY sensor
+)
+SELECT o.sensor, r.sensor AS replacement, o.last_day, r.first_day, CAST(r.first_day - o.last_day - 1 AS INTEGER) AS gap_days,
+       o.last_mean AS old_mean, r.first_mean AS new_mean
+FROM ends o JOIN ends r ON r.sensor = o.sensor || 'R'
+"""
