@@ -7,14 +7,25 @@ one share for the slot's own difference and one for the whole day's.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 USUAL_SCHEMA = "sensor string, day date, split string, readings array<double>, target array<double>, usual array<double>, learned boolean"
 SUMS_SCHEMA = "sums array<double>"
+#: Rows handled as one matrix, so that a task's memory doesn't depend on how many rows Spark hands it at once.
+BLOCK_ROWS = 1024
+
+
+def _matrix(days: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    """A column of load curves as rows x slots, without a copy where Arrow holds it in one piece."""
+    curves = days.column(column)
+    whole = curves.combine_chunks() if isinstance(curves, pa.ChunkedArray) else curves
+    return whole.flatten().to_numpy().reshape(days.num_rows, -1)
 
 
 def with_usual_day(rows: DataFrame) -> DataFrame:
@@ -23,19 +34,37 @@ def with_usual_day(rows: DataFrame) -> DataFrame:
     A row without others takes its own readings, and ``learned`` is false. A sensor has one row per calendar day, so a group is small.
     """
 
-    def usual(days: pd.DataFrame) -> pd.DataFrame:
-        train = (days["split"] == "train").to_numpy()
-        readings = np.vstack(days["readings"].to_numpy())
+    def usual(days: pa.Table) -> pa.Table:
+        train = np.array(days.column("split").to_pylist()) == "train"
+        readings = _matrix(days, "readings")
         targets = np.zeros(readings.shape)
         if train.any():
-            targets[train] = np.vstack(days["target"][train].to_numpy())
+            targets[train] = _matrix(days.filter(pa.array(train)), "target")
         others = train.sum() - train
         mean = (targets.sum(axis=0) - targets) / np.maximum(others, 1)[:, None]
         found = np.where((others > 0)[:, None], mean, readings)
-        return days.assign(usual=list(found), learned=others > 0)
+        ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+        curves = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))
+        return days.append_column("usual", curves).append_column("learned", pa.array(others > 0))
 
     columns = rows.select("sensor", "day", "split", "readings", "target")
-    return columns.groupBy("sensor").applyInPandas(usual, USUAL_SCHEMA)
+    return columns.groupBy("sensor").applyInArrow(usual, USUAL_SCHEMA)
+
+
+def difference_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In a task: the sums of the normal equations of ``lasting_shares`` over all its rows, as one row."""
+    total = None
+    for batch in batches:
+        for at in range(0, batch.num_rows, BLOCK_ROWS):
+            today, target, usual = (_matrix(batch.slice(at, BLOCK_ROWS), c) for c in ("readings", "target", "usual"))
+            level = np.abs(usual).mean(axis=1, keepdims=True)
+            level[level == 0] = 1
+            slot, left = (today - usual) / level, (target - usual) / level
+            day = np.broadcast_to(slot.mean(axis=1, keepdims=True), slot.shape)
+            sums = [(a * b).sum(axis=0) for a, b in ((slot, slot), (slot, day), (day, day), (slot, left), (day, left))]
+            total = np.concatenate(sums) + (0 if total is None else total)
+    if total is not None:
+        yield pa.RecordBatch.from_pylist([{"sums": total.tolist()}])
 
 
 def lasting_shares(rows: DataFrame) -> np.ndarray:
@@ -45,20 +74,8 @@ def lasting_shares(rows: DataFrame) -> np.ndarray:
     send only the sums of the normal equations.
     """
 
-    def add_up(batches):
-        for days in batches:
-            if days.empty:
-                continue
-            today, target, usual = (np.vstack(days[c].to_numpy()) for c in ("readings", "target", "usual"))
-            level = np.abs(usual).mean(axis=1, keepdims=True)
-            level[level == 0] = 1
-            slot, left = (today - usual) / level, (target - usual) / level
-            day = np.broadcast_to(slot.mean(axis=1, keepdims=True), slot.shape)
-            sums = [(a * b).sum(axis=0) for a, b in ((slot, slot), (slot, day), (day, day), (slot, left), (day, left))]
-            yield pd.DataFrame({"sums": [np.concatenate(sums)]})
-
     learned = rows.where((F.col("split") == "train") & F.col("learned")).select("readings", "target", "usual")
-    parts = learned.mapInPandas(add_up, SUMS_SCHEMA).select(F.posexplode("sums").alias("place", "part"))
+    parts = learned.mapInArrow(difference_sums, SUMS_SCHEMA).select(F.posexplode("sums").alias("place", "part"))
     sums = [r["total"] for r in parts.groupBy("place").agg(F.sum("part").alias("total")).orderBy("place").collect()]
     if not sums:
         return np.zeros((0, 2))
