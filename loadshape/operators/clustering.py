@@ -20,10 +20,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import StorageLevel
 
 from loadshape.functions import array_total, slice_slots
 from loadshape.operators.chunks import in_chunks
+from loadshape.session import ensure_checkpoint_dir
 
 # Centroid values (clusters x dimensions) that are broadcast together. More sets
 # than that are assigned in several passes, so no number of sets is refused.
@@ -219,9 +219,19 @@ def load_curves(days: DataFrame, centres: Centres, skip_first: int = 1, skip_las
 
 
 def kmeans_features(valid: DataFrame, skip_first: int = 1, skip_last: int = 1) -> DataFrame:
-    """Every valid day's clustering vector as an ML ``features`` column, cached for fitting."""
-    feats = valid.select(array_to_vector(cluster_vector("readings", skip_first, skip_last)).alias("features"))
-    return feats.persist(StorageLevel.MEMORY_AND_DISK)
+    """Every valid day's clustering vector as an ML ``features`` column, kept in the checkpoint folder.
+
+    Fits read finished rows. They aren't cached here: a fit caches uncached rows itself, as vectors with their norms, but
+    makes both anew from a cached table's columns in each of its passes, which takes several times as long.
+    Only on their way to the folder they pass through the cache, which keeps small partitions from being merged: a fit's
+    random start depends on them.
+    """
+    ensure_checkpoint_dir(valid.sparkSession)
+    passing = valid.select(array_to_vector(cluster_vector("readings", skip_first, skip_last)).alias("features")).persist()
+    try:
+        return passing.checkpoint()
+    finally:
+        passing.unpersist()
 
 
 def assign_features(features: DataFrame, centres: Centres) -> DataFrame:
@@ -233,9 +243,10 @@ def fit_kmeans_on(features: DataFrame, k: int = 5, max_iter: int = 20, seed: int
     """Fit k-means (k-means|| start, Euclidean) on a ``features`` column.
 
     Returns ``(centres, model)`` where ``centres`` is [(cluster, centre)] renumbered
-    by ascending level, so cluster numbers do not depend on the random start.
+    by ascending level, so cluster numbers do not depend on the random start. Rows are
+    compared one by one: for few centres that is faster than matrix products of blocks.
     """
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features").fit(features)
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, solver="row", featuresCol="features").fit(features)
     raw = [list(map(float, c)) for c in model.clusterCenters()]
     ordered = sorted(raw, key=lambda c: (sum(c), c))
     return [(i, c) for i, c in enumerate(ordered)], model
@@ -250,12 +261,8 @@ def fit_kmeans(
     skip_last: int = 1,
     tol: float = 1e-4,
 ):
-    """Fit k-means on every valid day's cluster vector (features cached for the fit, then released)."""
-    feats = kmeans_features(valid, skip_first, skip_last)
-    try:
-        return fit_kmeans_on(feats, k, max_iter, seed, tol)
-    finally:
-        feats.unpersist()
+    """Fit k-means on every valid day's cluster vector."""
+    return fit_kmeans_on(kmeans_features(valid, skip_first, skip_last), k, max_iter, seed, tol)
 
 
 def level_of(centre: Sequence[float]) -> float:

@@ -277,16 +277,10 @@ def cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kmeans_centroids(spark: SparkSession, root: str, k: int = 5, max_iter: int = 20, seed: int = 2020) -> DataFrame:
-    """Five k-means centres fitted to all valid days: centre, level and member count.
-
-    Only the clustering vectors are cached, for the fit and the member count.
-    """
+    """Five k-means centres fitted to all valid days: centre, level and member count."""
     feats = clustering.kmeans_features(_valid(spark, root))
-    try:
-        centres, _ = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
-        counts = clustering.assign_features(feats, {0: centres}).groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()
-    finally:
-        feats.unpersist()
+    centres, _ = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
+    counts = clustering.assign_features(feats, {0: centres}).groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()
     members = {int(r["cluster"]): int(r["n"]) for r in counts}
     rows = [(cl, c, clustering.level_of(c), members.get(cl, 0)) for cl, c in centres]
     return spark.createDataFrame(rows, "cluster int, centroid array<double>, level double, members bigint")
@@ -295,7 +289,7 @@ def kmeans_centroids(spark: SparkSession, root: str, k: int = 5, max_iter: int =
 def kmeans_k_sweep(spark: SparkSession, root: str, ks=range(2, 11), max_iter: int = 20, seed: int = 2020) -> DataFrame:
     """Clustering cost of k-means for each k, to choose the number of clusters.
 
-    For every k the centres are fitted on the same cached features, then every
+    For every k the centres are fitted on the same stored features, then every
     valid day is assigned to all fitted sets in one pass and the cost recomputed
     from the final centres (the fit's own training cost lags one step behind
     when it stops at the iteration limit). One row per k: k, days, wssse,
@@ -303,13 +297,10 @@ def kmeans_k_sweep(spark: SparkSession, root: str, ks=range(2, 11), max_iter: in
     """
     feats = clustering.kmeans_features(_valid(spark, root))
     fitted, iterations = {}, {}
-    try:
-        for k in ks:
-            fitted[int(k)], model = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
-            iterations[int(k)] = int(model.summary.numIter)
-        cost = clustering.clustering_cost(clustering.assign_features(feats, fitted)).collect()
-    finally:
-        feats.unpersist()
+    for k in ks:
+        fitted[int(k)], model = clustering.fit_kmeans_on(feats, k=k, max_iter=max_iter, seed=seed)
+        iterations[int(k)] = int(model.summary.numIter)
+    cost = clustering.clustering_cost(clustering.assign_features(feats, fitted)).collect()
     rows = sorted((int(r["set_id"]), int(r["days"]), float(r["wssse"]), iterations[int(r["set_id"])]) for r in cost)
     return spark.createDataFrame(rows, "k int, days bigint, wssse double, iterations int")
 

@@ -28,3 +28,11 @@ def test_cost_of_each_number_of_clusters(spark, sf0001):
         centres, _ = clustering.fit_kmeans(valid, k=row.k)
         assert np.isclose(row.wssse, clustering.clustering_cost(clustering.assign(valid, {1: centres})).first().wssse)
     assert rows[0].wssse > rows[1].wssse
+
+
+def test_features_are_finished_rows_that_the_fit_caches_itself(spark, sf0001):
+    valid = deliveries.valid_days(read_profiles(spark, sf0001))
+    features = clustering.kmeans_features(valid)
+    assert features.count() == valid.count()
+    assert not features.storageLevel.useMemory and not features.storageLevel.useDisk
+    assert not features.inputFiles()
